@@ -67,14 +67,29 @@ def query_vectors(
     id_col: str,
     tokens_col: str,
     model: NaiveBayesModel,
+    idf_weighted: bool = False,
 ) -> DataFrame:
-    """One row per query: ``id_col, buckets, tfs, n_tokens`` with the raw
-    term counts (no IDF) under the model's hash scheme and width. Queries
-    without tokens get empty arrays and ``n_tokens = 0``."""
+    """One row per query: ``id_col, buckets, tfs, n_tokens`` under the
+    model's hash scheme and width.
+
+    ``tfs`` are raw term counts (as doubles); with ``idf_weighted`` each is
+    multiplied by the model's IDF of its bucket (``ln(N + 1)`` for buckets
+    unseen in training). ``n_tokens`` is the sum of ``tfs``. Queries without
+    tokens get empty arrays and ``n_tokens = 0``.
+    """
     p = model.params
     tf = term_frequencies(
         queries.select(id_col, tokens_col), id_col, tokens_col, p["hash_scheme"], p["width"]
     )
+    if idf_weighted:
+        if model.idf is None:
+            raise ValueError("the model has no IDF table")
+        unseen = F.log(F.lit(float(p["n_docs"])) + 1.0)
+        tf = tf.join(model.idf.select("bucket", "idf"), "bucket", "left").withColumn(
+            "tf", F.col("tf") * F.coalesce(F.col("idf"), unseen)
+        )
+    else:
+        tf = tf.withColumn("tf", F.col("tf").cast("double"))
     vec = tf.groupBy(id_col).agg(
         F.array_sort(F.collect_list(F.struct("bucket", "tf"))).alias("_v")
     )
@@ -84,11 +99,11 @@ def query_vectors(
         .select(
             id_col,
             F.coalesce(F.col("_v.bucket"), F.array().cast("array<int>")).alias("buckets"),
-            F.coalesce(F.col("_v.tf"), F.array().cast("array<bigint>")).alias("tfs"),
+            F.coalesce(F.col("_v.tf"), F.array().cast("array<double>")).alias("tfs"),
         )
         .withColumn(
             "n_tokens",
-            F.aggregate("tfs", F.lit(0).cast("bigint"), lambda acc, x: acc + x),
+            F.aggregate("tfs", F.lit(0.0).cast("double"), lambda acc, x: acc + x),
         )
     )
 
@@ -232,7 +247,7 @@ _TOP_SCHEMA = T.StructType(
     [
         T.StructField("sig_key", T.LongType()),
         T.StructField("sig_check", T.IntegerType()),
-        T.StructField("n_tokens", T.LongType()),
+        T.StructField("n_tokens", T.DoubleType()),
         T.StructField("n_buckets", T.IntegerType()),
         T.StructField("rank", T.IntegerType()),
         T.StructField("class_id", T.LongType()),
@@ -255,7 +270,7 @@ def _broadcast_scores(model: NaiveBayesModel, sigs: DataFrame, k: int, dense: bo
                 continue
             b_list = list(pdf["buckets"])
             t_list = list(pdf["tfs"])
-            n_tok = pdf["n_tokens"].to_numpy(dtype=np.int64)
+            n_tok = pdf["n_tokens"].to_numpy(dtype=np.float64)
             for lo, hi in _chunks(b_list, n_cls):
                 s = _score_matrix(m, b_list[lo:hi], t_list[lo:hi], n_tok[lo:hi])
                 mean, sd = _moments(s)
@@ -454,7 +469,7 @@ def _top_from_candidates(candidates: DataFrame, k: int) -> DataFrame:
         [
             T.StructField("sig_key", T.LongType()),
             T.StructField("sig_check", T.IntegerType()),
-            T.StructField("n_tokens", T.LongType()),
+            T.StructField("n_tokens", T.DoubleType()),
             T.StructField("n_buckets", T.IntegerType()),
             T.StructField("rank", T.IntegerType()),
             T.StructField("class_id", T.LongType()),

@@ -31,11 +31,17 @@ cur AS (
 
 def _model(train: str, width: int = 1000) -> str:
     """CTEs ``cls, docs, tf, n, kk, idf, w, t, cnt, classes`` over a training
-    relation ``train(doc_id, label, toks)``."""
+    relation ``train(doc_id, label, toks)``; classes over sorted labels."""
     return f"""
 cls AS (SELECT label, (row_number() OVER (ORDER BY label) - 1)::BIGINT AS class_id
         FROM (SELECT DISTINCT label FROM {train})),
 docs AS (SELECT d.doc_id, k.class_id, d.toks FROM {train} d JOIN cls k USING (label)),
+{_model_core(width)}"""
+
+
+def _model_core(width: int = 1000) -> str:
+    """Model CTEs given ``cls(class_id, label)`` and ``docs(doc_id, class_id, toks)``."""
+    return f"""
 tf AS (SELECT doc_id, class_id, bucket, count(*)::BIGINT AS tf FROM (
          SELECT doc_id, class_id, {_md5_bucket('tok', width)} AS bucket
          FROM (SELECT doc_id, class_id, unnest(toks) AS tok FROM docs)) GROUP BY ALL),
@@ -197,3 +203,81 @@ SELECT token, count(DISTINCT doc_id)::BIGINT AS df, count(*)::BIGINT AS cf FROM
 
 LABELED_CORPUS_SQL = f"""
 WITH {_current_labels()} SELECT doc_id, label, text FROM cur"""
+
+
+# ------------------------------------------------------------------ articles
+
+_ARTICLES = """
+lines AS (SELECT DISTINCT corpus_file, line_no, line FROM corpus_lines),
+valid AS (SELECT corpus_file, line_no, string_split(line, chr(9))[1] AS title,
+                 string_split(line, chr(9))[2] AS text
+          FROM lines WHERE strpos(line, chr(9)) > 0),
+arts AS (SELECT corpus_file, line_no, title, text,
+                (row_number() OVER (ORDER BY corpus_file, line_no) - 1)::BIGINT AS class_id FROM valid)"""
+
+
+def _article_model(tokens: str = f"regexp_extract_all(coalesce(text, ''), {SEG})") -> str:
+    return f"""{_ARTICLES},
+cls AS (SELECT class_id, title AS label FROM arts),
+docs AS (SELECT class_id AS doc_id, class_id, {tokens} AS toks FROM arts),
+{_model_core()}"""
+
+
+_REQUESTS_SEG = f"""
+req AS (SELECT request_id AS qid, regexp_extract_all(coalesce(any_value(keywords), ''), {SEG}) AS toks
+        FROM keyword_requests GROUP BY request_id)"""
+
+READ_CORPUS_TSV_SQL = f"""
+WITH {_ARTICLES} SELECT corpus_file, line_no, title, text FROM valid"""
+
+QUARANTINE_CORPUS_LINES_SQL = """
+SELECT DISTINCT corpus_file, line_no, line, 'no_tab' AS reason FROM corpus_lines WHERE strpos(line, chr(9)) = 0"""
+
+ASSIGN_CLASS_IDS_SQL = f"""
+WITH {_ARTICLES} SELECT corpus_file, line_no, class_id, title FROM arts"""
+
+DUPLICATE_TITLE_CLASSES_SQL = f"""
+WITH {_ARTICLES}
+SELECT title, count(*)::BIGINT AS n_classes, list(class_id ORDER BY class_id) AS class_ids
+FROM arts GROUP BY title HAVING count(*) >= 2"""
+
+LABEL_STORE_SQL = f"""
+WITH {_ARTICLES} SELECT class_id, title FROM arts"""
+
+TOKEN_STORE_SQL = f"""
+WITH {_ARTICLES} SELECT class_id, regexp_extract_all(coalesce(text, ''), {SEG}) AS tokens FROM arts"""
+
+SEGMENT_JAPANESE_SQL = f"""
+WITH {_ARTICLES},
+tk AS (SELECT corpus_file, line_no, regexp_extract_all(coalesce(text, ''), {SEG}) AS toks FROM valid)
+SELECT corpus_file, line_no, (generate_subscripts(toks, 1) - 1)::INTEGER AS position, unnest(toks) AS token FROM tk"""
+
+TRAIN_ARTICLE_MODEL_SQL = f"""
+WITH {_article_model()}
+SELECT c.class_id, c.label AS title, len(d.toks)::BIGINT AS n_tokens, c.log_prior, c.log_norm
+FROM classes c JOIN docs d ON d.class_id = c.class_id"""
+
+BUCKET_COLLISIONS_SQL = f"""
+WITH {_ARTICLES},
+occ AS (SELECT unnest(regexp_extract_all(coalesce(text, ''), {SEG})) AS token FROM valid),
+pt AS (SELECT token, count(*) AS n FROM occ GROUP BY token),
+pb AS (SELECT {_md5_bucket('token')} AS bucket, count(*) AS d, sum(n) AS o FROM pt GROUP BY ALL),
+b AS (SELECT range::INTEGER AS bucket FROM range(1000))
+SELECT b.bucket, coalesce(pb.d, 0)::BIGINT AS distinct_tokens, coalesce(pb.o, 0)::BIGINT AS occurrences
+FROM b LEFT JOIN pb USING (bucket)"""
+
+SEARCH_ARTICLES_SQL = f"""
+WITH {_article_model()}, {_REQUESTS_SEG}, {_scores('req')}
+SELECT w.qid AS request_id, w.class_id, c.label AS title, w.log_score, w.standard_score
+FROM winners w JOIN classes c USING (class_id)"""
+
+TOP_K_ARTICLES_SQL = f"""
+WITH {_article_model()}, {_REQUESTS_SEG}, {_scores('req')},
+r AS (SELECT qid, class_id, score, row_number() OVER (PARTITION BY qid ORDER BY score DESC, class_id) AS rank FROM scores)
+SELECT r.qid AS request_id, r.rank::INTEGER AS rank, r.class_id, c.label AS title, r.score AS log_score
+FROM r JOIN classes c USING (class_id) WHERE r.rank <= 5"""
+
+SEARCH_SELF_RETRIEVAL_SQL = f"""
+WITH {_article_model()},
+q AS (SELECT class_id AS qid, toks[1:8] AS toks FROM docs WHERE class_id % 20 = 0), {_scores('q')}
+SELECT qid AS class_id, class_id AS winner_class_id, (qid = class_id) AS hit FROM win"""
