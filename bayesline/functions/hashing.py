@@ -23,9 +23,6 @@ HASH_SCHEMES = ("md5", "legacy")
 # Multiplier of the Python 2 string hash.
 LEGACY_MULTIPLIER = 1000003
 
-_TWO_64 = "18446744073709551616"
-_TWO_63 = "9223372036854775808"
-
 
 def md5_bucket(token: Column, width: int) -> Column:
     """Bucket of a token under the ``md5`` scheme, as an int."""
@@ -41,31 +38,37 @@ def legacy_hash(token: Column) -> Column:
     then x xor byte length, read as signed; -1 becomes -2; the empty token
     hashes to 0.
 
-    The loop runs in ``decimal(38,0)`` so that the 64-bit wrap-around is an
-    exact ``pmod`` rather than an overflow (ANSI mode rejects long overflow).
-    Only the low byte takes part in each xor, so it is done on that byte.
+    The 64-bit state is kept as two 32-bit halves in ``bigint`` columns, so
+    the multiplication wraps exactly without ever overflowing a long (ANSI
+    mode rejects long overflow): each half times the multiplier stays below
+    2^52, and the low half's carry moves into the high half.
     """
-    dec = "decimal(38,0)"
-    two64 = F.lit(_TWO_64).cast(dec)
-    two63 = F.lit(_TWO_63).cast(dec)
+    mask = F.lit(0xFFFFFFFF).cast("bigint")
+    mult = F.lit(LEGACY_MULTIPLIER).cast("bigint")
     raw = F.encode(token, "UTF-8")
     byte_values = F.transform(
         F.regexp_extract_all(F.hex(raw), F.lit(".."), 0),
-        lambda h: F.conv(h, 16, 10).cast("int"),
+        lambda h: F.conv(h, 16, 10).cast("bigint"),
     )
     n_bytes = F.octet_length(raw).cast("bigint")
-    start = F.when(
-        n_bytes > 0, (F.get(byte_values, 0) * F.lit(128)).cast(dec)
-    ).otherwise(F.lit(0).cast(dec))
+    start = F.struct(
+        F.lit(0).cast("bigint").alias("hi"),
+        F.coalesce(F.get(byte_values, 0) * F.lit(128), F.lit(0)).cast("bigint").alias("lo"),
+    )
 
     def step(x: Column, b: Column) -> Column:
-        y = F.pmod((x * F.lit(LEGACY_MULTIPLIER)).cast(dec), two64).cast(dec)
-        low = F.pmod(y, F.lit(256).cast(dec)).cast("int")
-        return (y - low.cast(dec) + low.bitwiseXOR(b).cast(dec)).cast(dec)
-
-    unsigned = F.aggregate(byte_values, start, step)
-    signed = F.when(unsigned >= two63, unsigned - two64).otherwise(unsigned)
-    hashed = signed.cast("bigint").bitwiseXOR(n_bytes)
+        low = x["lo"] * mult
+        high = x["hi"] * mult + F.shiftright(low, 32)
+        return F.struct(
+            high.bitwiseAND(mask).alias("hi"),
+            low.bitwiseAND(mask).bitwiseXOR(b).alias("lo"),
+        )
+
+    state = F.aggregate(byte_values, start, step)
+    hi = state["hi"]
+    signed_hi = F.when(hi >= F.lit(2**31), hi - F.lit(2**32)).otherwise(hi)
+    signed = F.shiftleft(signed_hi, 32) + state["lo"]
+    hashed = signed.bitwiseXOR(n_bytes)
     hashed = F.when(hashed == -1, F.lit(-2).cast("bigint")).otherwise(hashed)
     return F.when(n_bytes == 0, F.lit(0).cast("bigint")).otherwise(hashed)
 

@@ -48,6 +48,8 @@ class NaiveBayesModel:
     weights: DataFrame
     idf: DataFrame | None
     params: dict = field(default_factory=dict)
+    # Executor-side copies (broadcasts) made for this model, reused across calls.
+    shipped: dict = field(default_factory=dict, repr=False, compare=False)
 
     @property
     def width(self) -> int:

@@ -260,7 +260,10 @@ _TOP_SCHEMA = T.StructType(
 
 def _broadcast_scores(model: NaiveBayesModel, sigs: DataFrame, k: int, dense: bool) -> DataFrame:
     spark = sigs.sparkSession
-    handle = spark.sparkContext.broadcast(_model_arrays(model))
+    handle = model.shipped.get("arrays")
+    if handle is None:
+        handle = spark.sparkContext.broadcast(_model_arrays(model))
+        model.shipped["arrays"] = handle
 
     def score_batches(batches):
         m = handle.value

@@ -47,17 +47,20 @@ def train_articles(
     hash_scheme: str = "md5",
     width: int = 1000,
     class_cols: tuple[str, ...] = ("title",),
+    pretokenized: str | None = None,
 ) -> NaiveBayesModel:
     """Train one class per article row (``class_id, text`` and ``class_cols``).
 
     The model's classes carry ``label`` (the first class column), the class
-    columns themselves and ``n_tokens``.
+    columns themselves and ``n_tokens``. With ``pretokenized`` the named
+    array column is used as the tokens instead of tokenising ``text``.
     """
+    tokens = F.col(pretokenized) if pretokenized else tokenize(F.col("text"), tokenizer)
     docs = ensure_parallel(articles).select(
         F.col("class_id").alias("_doc"),
         "class_id",
         *class_cols,
-        tokenize(F.col("text"), tokenizer).alias("tokens"),
+        tokens.alias("tokens"),
     ).persist(StorageLevel.MEMORY_AND_DISK)
     tf = term_frequencies(docs, ["_doc", "class_id"], "tokens", hash_scheme, width).persist(
         StorageLevel.MEMORY_AND_DISK

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from bayesline.functions.text import flatten_text, tsv_safe
 from bayesline.operators.ids import dense_positions
 
-_HAS_TAB = F.instr(F.col("line"), "\t") > 0
+def _has_tab() -> F.Column:
+    return F.instr(F.col("line"), "\t") > 0
 
 
 def read_corpus_files(spark: SparkSession, path: str) -> DataFrame:
@@ -51,12 +52,12 @@ def parse_corpus_lines(lines: DataFrame, on_malformed: str = "fail") -> DataFram
         raise ValueError("on_malformed must be 'fail' or 'drop'")
     fields = F.split(F.col("line"), "\t", -1)
     if on_malformed == "drop":
-        valid = lines.where(_HAS_TAB)
+        valid = lines.where(_has_tab())
     else:
         valid = lines.withColumn(
             "line",
             F.when(
-                ~_HAS_TAB,
+                ~_has_tab(),
                 F.raise_error(
                     F.concat(
                         F.lit("malformed corpus line (no tab) at "),
@@ -77,7 +78,7 @@ def parse_corpus_lines(lines: DataFrame, on_malformed: str = "fail") -> DataFram
 
 def quarantine_corpus_lines(lines: DataFrame) -> DataFrame:
     """Lines that cannot be read as title and text, with reason ``no_tab``."""
-    return lines.where(~_HAS_TAB).select(
+    return lines.where(~_has_tab()).select(
         "corpus_file", "line_no", "line", F.lit("no_tab").alias("reason")
     )
 

@@ -73,3 +73,31 @@ def save_table(df: DataFrame, path: str) -> DataFrame:
     """Write a table (replacing earlier output) and read it back."""
     df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def save_table_version(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as a new version of the table at ``path`` and read it
+    back. Readers see either the previous or the new version, never a
+    half-written one: the version's marker row is written last."""
+    spark = df.sparkSession
+    version = _new_version()
+    root = f"{path.rstrip('/')}/v={version}"
+    df.write.mode("overwrite").parquet(f"{root}/data")
+    spark.createDataFrame([(version,)], "version string").coalesce(1).write.mode(
+        "overwrite"
+    ).parquet(f"{root}/marker")
+    return spark.read.parquet(f"{root}/data")
+
+
+def load_table_version(spark: SparkSession, path: str) -> DataFrame:
+    """The newest complete version written by :func:`save_table_version`."""
+    base = path.rstrip("/")
+    try:
+        rows = spark.read.parquet(f"{base}/v=*/marker").orderBy(F.desc("version")).limit(1).collect()
+    except Exception as exc:
+        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
+            raise FileNotFoundError(path) from exc
+        raise
+    if not rows:
+        raise FileNotFoundError(path)
+    return spark.read.parquet(f"{base}/v={rows[0]['version']}/data")
