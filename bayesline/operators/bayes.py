@@ -74,6 +74,7 @@ class NaiveBayesModel:
 
 
 def _checked_non_negative(col_name: str) -> F.Column:
+    """The column, failing the job on a negative value."""
     value = F.col(col_name)
     return F.when(
         value < 0,
@@ -88,30 +89,30 @@ def _checked_non_negative(col_name: str) -> F.Column:
 
 def fit_naive_bayes(
     documents: DataFrame,
-    features: DataFrame,
+    per_class: DataFrame,
     classes: DataFrame,
     *,
     width: int,
     smoothing: float = 1.0,
-    use_idf: bool = True,
+    doc_freq: DataFrame | None = None,
     hash_scheme: str = "md5",
     tokenizer: str = "whitespace",
-    doc_col: str = "doc_id",
-    value_col: str = "tf",
 ) -> NaiveBayesModel:
     """Fit priors and sparse conditionals.
 
-    documents: one row per training document, ``doc_col, class_id`` (every
+    documents: one row per training document with its ``class_id`` (every
         document counts towards ``N`` and its class, also without features).
-    features:  ``doc_col, class_id, bucket, <value_col>``, one row per
-        document and bucket with a non-zero raw value (term frequency).
-    classes:   ``class_id`` plus any descriptive columns (label, title, ...),
-        one row per class.
-
-    With ``use_idf`` the values are weighted by ``ln((N + 1) / (df + 1))``
-    fitted on these documents. A negative weight fails the job.
+    per_class: ``class_id, bucket, raw``, the summed raw feature value of
+        each class per bucket (token counts, or any non-negative values).
+    classes:   ``class_id`` plus any descriptive columns (label, title, ...).
+    doc_freq:  ``bucket, df`` over the training documents to weight by
+        ``ln((N + 1) / (df + 1))``; ``None`` fits without IDF.
+
+    ``W[c, j] = idf[j] * raw[c, j]``: the raw values are summed exactly
+    (integers or decimals) and weighted once, so equal weights come out
+    bit-identical. A negative value fails the job.
     """
-    from bayesline.operators.features import fit_idf
+    from bayesline.operators.features import idf_table
 
     a = float(smoothing)
     class_counts = documents.groupBy("class_id").agg(F.count(F.lit(1)).alias("n_docs"))
@@ -121,46 +122,30 @@ def fit_naive_bayes(
     ).first()
     n_docs, n_classes = int(totals["n"]), int(totals["k"])
 
-    # W[c, j] = idf[j] * (summed raw value of class c in bucket j): the raw
-    # values are summed first (exactly, as integers or decimals) and weighted
-    # once, so equal weights come out bit-identical.
-    raw = F.col(value_col)
-    if dict(features.dtypes)[value_col] in ("bigint", "int"):
-        raw_sum = F.sum(raw).cast(_EXACT)
-    else:
-        raw_sum = F.sum(_checked_non_negative(value_col).cast(_EXACT))
-    per_class = features.groupBy("class_id", "bucket").agg(raw_sum.alias("_raw"))
-    if use_idf:
-        idf = fit_idf(features, n_docs, doc_col).persist(StorageLevel.MEMORY_AND_DISK)
-        weighted = per_class.join(idf.select("bucket", "idf"), "bucket").withColumn(
-            "_wx", (F.col("_raw").cast("double") * F.col("idf")).cast(_EXACT)
+    raw = per_class.withColumn("raw", _checked_non_negative("raw").cast(_EXACT))
+    if doc_freq is not None:
+        idf = idf_table(doc_freq, n_docs).persist(StorageLevel.MEMORY_AND_DISK)
+        weighted = raw.join(idf.select("bucket", "idf"), "bucket").withColumn(
+            "_wx", (F.col("raw").cast("double") * F.col("idf")).cast(_EXACT)
         )
     else:
         idf = None
-        weighted = per_class.withColumn("_wx", F.col("_raw"))
+        weighted = raw.withColumn("_wx", F.col("raw"))
     summed = (
         weighted.select("class_id", "bucket", "_wx").where(F.col("_wx") > 0)
     ).persist(StorageLevel.MEMORY_AND_DISK)
     class_totals = summed.groupBy("class_id").agg(F.sum("_wx").alias("_tx"))
 
     denom_total = F.coalesce(F.col("_tx").cast("double"), F.lit(0.0)) + F.lit(width * a)
-    stats = (
-        class_counts.join(class_totals, "class_id", "left")
-        .select(
-            "class_id",
-            "n_docs",
-            F.coalesce(F.col("_tx").cast("double"), F.lit(0.0)).alias("total_weight"),
-            F.log((F.col("n_docs") + a) / F.lit(n_docs + n_classes * a)).alias("log_prior"),
-            (F.lit(math.log(a)) - F.log(denom_total)).alias(
-                "log_norm"
-            ),
-        )
+    stats = class_counts.join(class_totals, "class_id", "left").select(
+        "class_id",
+        "n_docs",
+        F.coalesce(F.col("_tx").cast("double"), F.lit(0.0)).alias("total_weight"),
+        F.log((F.col("n_docs") + a) / F.lit(n_docs + n_classes * a)).alias("log_prior"),
+        (F.lit(math.log(a)) - F.log(denom_total)).alias("log_norm"),
     )
     model_classes = classes.join(stats, "class_id", "inner")
-
-    model_weights = summed.join(
-        class_totals.select("class_id", "_tx"), "class_id"
-    ).select(
+    model_weights = summed.join(class_totals.select("class_id", "_tx"), "class_id").select(
         "class_id",
         "bucket",
         F.col("_wx").cast("double").alias("weight"),
@@ -173,22 +158,47 @@ def fit_naive_bayes(
         "hash_scheme": hash_scheme,
         "smoothing": a,
         "tokenizer": tokenizer,
-        "use_idf": bool(use_idf),
+        "use_idf": doc_freq is not None,
         "n_docs": n_docs,
         "n_classes": n_classes,
     }
     model = NaiveBayesModel(model_classes, model_weights, idf, params).persist()
-    facts = model.weights.agg(F.count(F.lit(1)).alias("nnz")).first()
-    prior_facts = model.classes.agg(
+    facts = model.classes.agg(
         F.min("n_docs").alias("lo"), F.max("n_docs").alias("hi")
     ).first()
-    model.params["n_weights"] = int(facts["nnz"])
-    model.params["uniform_prior"] = bool(
-        n_classes == 0 or prior_facts["lo"] == prior_facts["hi"]
-    )
+    model.params["n_weights"] = int(model.weights.count())
+    model.params["uniform_prior"] = bool(n_classes == 0 or facts["lo"] == facts["hi"])
     return model
 
 
+def fit_from_buckets(
+    docs: DataFrame,
+    classes: DataFrame,
+    *,
+    width: int,
+    smoothing: float = 1.0,
+    use_idf: bool = True,
+    hash_scheme: str = "md5",
+    tokenizer: str = "whitespace",
+    buckets_col: str = "buckets",
+) -> NaiveBayesModel:
+    """Fit from one row per document holding ``class_id`` and its token
+    bucket array (repeats kept)."""
+    from bayesline.operators.features import bucket_document_frequency, class_bucket_counts
+
+    docs = docs.select("class_id", buckets_col).persist(StorageLevel.MEMORY_AND_DISK)
+    return fit_naive_bayes(
+        docs.select("class_id"),
+        class_bucket_counts(docs, buckets_col),
+        classes,
+        width=width,
+        smoothing=smoothing,
+        doc_freq=bucket_document_frequency(docs, buckets_col) if use_idf else None,
+        hash_scheme=hash_scheme,
+        tokenizer=tokenizer,
+    )
+
+
 def dense_model(model: NaiveBayesModel) -> DataFrame:
     """Every class's prior and log conditional for every bucket
     ``0..width-1``: ``class_id, bucket, log_prior, log_theta`` plus the class

@@ -77,3 +77,43 @@ def tfidf(tf: DataFrame, idf: DataFrame) -> DataFrame:
     return tf.join(idf.select("bucket", "idf"), "bucket", "inner").withColumn(
         "weight", F.col("tf") * F.col("idf")
     )
+
+
+def bucket_array(tokens: Column | str, scheme: str = "md5", width: int = 1000) -> Column:
+    """The bucket of every token of a token array, in order (repeats kept)."""
+    toks = F.col(tokens) if isinstance(tokens, str) else tokens
+    return F.transform(toks, lambda t: bucket_of(t, scheme, width))
+
+
+def class_bucket_counts(docs: DataFrame, buckets_col: str = "buckets") -> DataFrame:
+    """Token occurrences per (class, bucket): ``class_id, bucket, raw``.
+
+    Aggregated straight from each document's bucket array: the map-side
+    partial aggregation holds at most one entry per (class, bucket) per task,
+    so the shuffle is bounded by classes x buckets, not by the token count,
+    and a class holding a third of all documents costs no more than any
+    other.
+    """
+    return (
+        docs.select("class_id", F.explode(buckets_col).alias("bucket"))
+        .groupBy("class_id", "bucket")
+        .agg(F.count(F.lit(1)).alias("raw"))
+    )
+
+
+def bucket_document_frequency(docs: DataFrame, buckets_col: str = "buckets") -> DataFrame:
+    """Documents containing each bucket: ``bucket, df`` (seen buckets only),
+    from each document's distinct buckets; the shuffle holds one row per
+    bucket per task."""
+    return (
+        docs.select(F.explode(F.array_distinct(buckets_col)).alias("bucket"))
+        .groupBy("bucket")
+        .agg(F.count(F.lit(1)).alias("df"))
+    )
+
+
+def idf_table(df_table: DataFrame, n_docs: int) -> DataFrame:
+    """``bucket, df, idf`` with ``idf = ln((N + 1) / (df + 1))``."""
+    return df_table.withColumn(
+        "idf", F.log((F.lit(float(n_docs)) + 1.0) / (F.col("df") + 1.0))
+    )

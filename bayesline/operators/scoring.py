@@ -44,7 +44,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from bayesline.operators.bayes import NaiveBayesModel
-from bayesline.operators.features import term_frequencies
+from bayesline.operators.features import bucket_array
 
 TIE_TOLERANCE = 1e-9
 # A deviation this small relative to the scores means "all scores equal".
@@ -54,7 +54,7 @@ DEFAULT_BROADCAST_WEIGHTS = 5_000_000
 # Scores materialised at once per task in the broadcast path.
 _CHUNK_CELLS = 2_000_000
 
-SIG_COLS = ["sig_key", "sig_check", "n_tokens", "n_buckets"]
+SIG_COLS = ["sig_key", "sig_check"]
 
 
 # --------------------------------------------------------------------------
@@ -67,53 +67,28 @@ def query_vectors(
     id_col: str,
     tokens_col: str,
     model: NaiveBayesModel,
-    idf_weighted: bool = False,
 ) -> DataFrame:
-    """One row per query: ``id_col, buckets, tfs, n_tokens`` under the
-    model's hash scheme and width.
+    """One row per query: ``id_col, buckets, weights``.
 
-    ``tfs`` are raw term counts (as doubles); with ``idf_weighted`` each is
-    multiplied by the model's IDF of its bucket (``ln(N + 1)`` for buckets
-    unseen in training). ``n_tokens`` is the sum of ``tfs``. Queries without
-    tokens get empty arrays and ``n_tokens = 0``.
+    ``buckets`` is the sorted bucket of every token under the model's hash
+    scheme and width, repeats kept (so counts are implicit); ``weights`` is
+    null, meaning each occurrence counts 1. This is a per-row projection:
+    no shuffle is needed to featurise queries.
     """
     p = model.params
-    tf = term_frequencies(
-        queries.select(id_col, tokens_col), id_col, tokens_col, p["hash_scheme"], p["width"]
-    )
-    if idf_weighted:
-        if model.idf is None:
-            raise ValueError("the model has no IDF table")
-        unseen = F.log(F.lit(float(p["n_docs"])) + 1.0)
-        tf = tf.join(model.idf.select("bucket", "idf"), "bucket", "left").withColumn(
-            "tf", F.col("tf") * F.coalesce(F.col("idf"), unseen)
-        )
-    else:
-        tf = tf.withColumn("tf", F.col("tf").cast("double"))
-    vec = tf.groupBy(id_col).agg(
-        F.array_sort(F.collect_list(F.struct("bucket", "tf"))).alias("_v")
-    )
-    return (
-        queries.select(id_col)
-        .join(vec, id_col, "left")
-        .select(
-            id_col,
-            F.coalesce(F.col("_v.bucket"), F.array().cast("array<int>")).alias("buckets"),
-            F.coalesce(F.col("_v.tf"), F.array().cast("array<double>")).alias("tfs"),
-        )
-        .withColumn(
-            "n_tokens",
-            F.aggregate("tfs", F.lit(0.0).cast("double"), lambda acc, x: acc + x),
-        )
+    return queries.select(
+        id_col,
+        F.array_sort(bucket_array(tokens_col, p["hash_scheme"], p["width"])).alias("buckets"),
+        F.lit(None).cast("array<double>").alias("weights"),
     )
 
 
 def with_signature(vectors: DataFrame) -> DataFrame:
-    """Add the signature key of each vector: two independent 64/32-bit hashes
-    of (buckets, tfs) plus its token and bucket counts."""
-    return vectors.withColumn("sig_key", F.xxhash64("buckets", "tfs")).withColumn(
-        "sig_check", F.hash("buckets", "tfs")
-    ).withColumn("n_buckets", F.size("buckets"))
+    """Add the signature key of each vector: two independent hashes (64 and
+    32 bit) of its buckets and weights."""
+    return vectors.withColumn("sig_key", F.xxhash64("buckets", "weights")).withColumn(
+        "sig_check", F.hash("buckets", "weights")
+    )
 
 
 # --------------------------------------------------------------------------
@@ -141,10 +116,20 @@ def choose_strategy(model: NaiveBayesModel, strategy: str = "auto") -> str:
 # --------------------------------------------------------------------------
 
 
-def _model_arrays(model: NaiveBayesModel) -> dict:
+def _model_arrays(model: NaiveBayesModel, idf_weighted: bool) -> dict:
     """Collect the model to the driver as compact arrays (only ever called
     after the size check of :func:`choose_strategy`)."""
     a = model.smoothing
+    extra = {}
+    if idf_weighted:
+        if model.idf is None:
+            raise ValueError("the model has no IDF table")
+        idf = model.idf.select("bucket", "idf").orderBy("bucket").toPandas()
+        extra = {
+            "idf_buckets": idf["bucket"].to_numpy(dtype=np.int64),
+            "idf_values": idf["idf"].to_numpy(dtype=np.float64),
+            "idf_unseen": float(np.log(float(model.params["n_docs"]) + 1.0)),
+        }
     cls = (
         model.classes.select("class_id", "log_prior", "log_norm")
         .orderBy("class_id")
@@ -168,37 +153,55 @@ def _model_arrays(model: NaiveBayesModel) -> dict:
         "indptr": indptr,
         "cls_idx": idx.astype(np.int32),
         "lw": np.log1p(w["weight"].to_numpy(dtype=np.float64) / a),
+        **extra,
     }
 
 
-def _score_matrix(m: dict, buckets_list, tfs_list, n_tokens: np.ndarray) -> np.ndarray:
+def _lookup(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray, missing: float) -> np.ndarray:
+    if len(keys) == 0:
+        return np.full(len(wanted), missing)
+    pos = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+    return np.where(keys[pos] == wanted, values[pos], missing)
+
+
+def _score_matrix(m: dict, buckets_list, weights_list, idf_weighted: bool) -> np.ndarray:
     """Full ``B x K`` score matrix for a chunk of signatures."""
     k = len(m["class_ids"])
     rows = len(buckets_list)
-    scores = m["prior"][None, :] + n_tokens[:, None].astype(np.float64) * m["norm"][None, :]
     lengths = np.fromiter((len(b) for b in buckets_list), dtype=np.int64, count=rows)
-    if lengths.sum() == 0 or k == 0:
-        return scores
-    all_b = np.concatenate([np.asarray(b, dtype=np.int64) for b in buckets_list])
-    all_tf = np.concatenate([np.asarray(t, dtype=np.float64) for t in tfs_list])
+    total = int(lengths.sum())
+    if total:
+        all_b = np.concatenate([np.asarray(b, dtype=np.int64) for b in buckets_list])
+        vals = np.concatenate(
+            [
+                np.ones(n) if w is None else np.asarray(w, dtype=np.float64)
+                for n, w in zip(lengths, weights_list)
+            ]
+        )
+    else:
+        all_b = np.zeros(0, dtype=np.int64)
+        vals = np.zeros(0)
+    if idf_weighted and total:
+        vals = vals * _lookup(m["idf_buckets"], m["idf_values"], all_b, m["idf_unseen"])
     row_of = np.repeat(np.arange(rows), lengths)
+    n_eff = np.bincount(row_of, weights=vals, minlength=rows)
+    scores = m["prior"][None, :] + n_eff[:, None] * m["norm"][None, :]
     n_known = len(m["bucket_ids"])
-    if n_known == 0:
+    if total == 0 or k == 0 or n_known == 0:
         return scores
     pos = np.minimum(np.searchsorted(m["bucket_ids"], all_b), n_known - 1)
     known = m["bucket_ids"][pos] == all_b
     if not np.any(known):
         return scores
-    all_tf, row_of, pos = all_tf[known], row_of[known], pos[known]
+    vals, row_of, pos = vals[known], row_of[known], pos[known]
     uniq_pos, col_of = np.unique(pos, return_inverse=True)
-    x = np.zeros((rows, len(uniq_pos)), dtype=np.float64)
-    x[row_of, col_of] = all_tf
+    n_u = len(uniq_pos)
+    x = np.bincount(row_of * n_u + col_of, weights=vals, minlength=rows * n_u).reshape(rows, n_u)
     starts = m["indptr"][uniq_pos]
-    ends = m["indptr"][uniq_pos + 1]
-    counts = ends - starts
+    counts = m["indptr"][uniq_pos + 1] - starts
     flat = np.repeat(starts - np.cumsum(np.append(0, counts[:-1])), counts) + np.arange(counts.sum())
-    lmat = np.zeros((len(uniq_pos), k), dtype=np.float64)
-    lmat[np.repeat(np.arange(len(uniq_pos)), counts), m["cls_idx"][flat]] = m["lw"][flat]
+    lmat = np.zeros((n_u, k), dtype=np.float64)
+    lmat[np.repeat(np.arange(n_u), counts), m["cls_idx"][flat]] = m["lw"][flat]
     return scores + x @ lmat
 
 
@@ -243,12 +246,13 @@ def _moments(scores: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return mean, sd
 
 
+_SIG_FIELDS = [
+    T.StructField("sig_key", T.LongType()),
+    T.StructField("sig_check", T.IntegerType()),
+]
 _TOP_SCHEMA = T.StructType(
-    [
-        T.StructField("sig_key", T.LongType()),
-        T.StructField("sig_check", T.IntegerType()),
-        T.StructField("n_tokens", T.DoubleType()),
-        T.StructField("n_buckets", T.IntegerType()),
+    _SIG_FIELDS
+    + [
         T.StructField("rank", T.IntegerType()),
         T.StructField("class_id", T.LongType()),
         T.StructField("log_score", T.DoubleType()),
@@ -258,12 +262,15 @@ _TOP_SCHEMA = T.StructType(
 )
 
 
-def _broadcast_scores(model: NaiveBayesModel, sigs: DataFrame, k: int, dense: bool) -> DataFrame:
+def _broadcast_scores(
+    model: NaiveBayesModel, sigs: DataFrame, k: int, dense: bool, idf_weighted: bool
+) -> DataFrame:
     spark = sigs.sparkSession
-    handle = model.shipped.get("arrays")
+    cache_key = ("arrays", idf_weighted)
+    handle = model.shipped.get(cache_key)
     if handle is None:
-        handle = spark.sparkContext.broadcast(_model_arrays(model))
-        model.shipped["arrays"] = handle
+        handle = spark.sparkContext.broadcast(_model_arrays(model, idf_weighted))
+        model.shipped[cache_key] = handle
 
     def score_batches(batches):
         m = handle.value
@@ -272,47 +279,37 @@ def _broadcast_scores(model: NaiveBayesModel, sigs: DataFrame, k: int, dense: bo
             if len(pdf) == 0 or n_cls == 0:
                 continue
             b_list = list(pdf["buckets"])
-            t_list = list(pdf["tfs"])
-            n_tok = pdf["n_tokens"].to_numpy(dtype=np.float64)
+            w_list = list(pdf["weights"])
+            keys = pdf["sig_key"].to_numpy()
+            checks = pdf["sig_check"].to_numpy()
             for lo, hi in _chunks(b_list, n_cls):
-                s = _score_matrix(m, b_list[lo:hi], t_list[lo:hi], n_tok[lo:hi])
+                s = _score_matrix(m, b_list[lo:hi], w_list[lo:hi], idf_weighted)
                 mean, sd = _moments(s)
-                part = pdf.iloc[lo:hi]
                 rows = hi - lo
                 if dense:
                     picks, _ = _rank_top(s, 1)
-                    rank = np.where(
-                        np.arange(n_cls)[None, :] == picks[:, :1], 1, 0
-                    ).astype(np.int32)
-                    yield pd.DataFrame(
-                        {
-                            "sig_key": np.repeat(part["sig_key"].to_numpy(), n_cls),
-                            "sig_check": np.repeat(part["sig_check"].to_numpy(), n_cls),
-                            "n_tokens": np.repeat(part["n_tokens"].to_numpy(), n_cls),
-                            "n_buckets": np.repeat(part["n_buckets"].to_numpy(), n_cls),
-                            "rank": rank.ravel(),
-                            "class_id": np.tile(m["class_ids"], rows),
-                            "log_score": s.ravel(),
-                            "mean_score": np.repeat(mean, n_cls),
-                            "sd_score": np.repeat(sd, n_cls),
-                        }
-                    )
+                    rank = (np.arange(n_cls)[None, :] == picks[:, :1]).astype(np.int32)
+                    kk = n_cls
+                    ids = np.tile(m["class_ids"], rows)
+                    vals = s.ravel()
+                    ranks = rank.ravel()
                 else:
-                    picks, vals = _rank_top(s, k)
+                    picks, best = _rank_top(s, k)
                     kk = picks.shape[1]
-                    yield pd.DataFrame(
-                        {
-                            "sig_key": np.repeat(part["sig_key"].to_numpy(), kk),
-                            "sig_check": np.repeat(part["sig_check"].to_numpy(), kk),
-                            "n_tokens": np.repeat(part["n_tokens"].to_numpy(), kk),
-                            "n_buckets": np.repeat(part["n_buckets"].to_numpy(), kk),
-                            "rank": np.tile(np.arange(1, kk + 1, dtype=np.int32), rows),
-                            "class_id": m["class_ids"][picks].ravel(),
-                            "log_score": vals.ravel(),
-                            "mean_score": np.repeat(mean, kk),
-                            "sd_score": np.repeat(sd, kk),
-                        }
-                    )
+                    ids = m["class_ids"][picks].ravel()
+                    vals = best.ravel()
+                    ranks = np.tile(np.arange(1, kk + 1, dtype=np.int32), rows)
+                yield pd.DataFrame(
+                    {
+                        "sig_key": np.repeat(keys[lo:hi], kk),
+                        "sig_check": np.repeat(checks[lo:hi], kk),
+                        "rank": ranks,
+                        "class_id": ids,
+                        "log_score": vals,
+                        "mean_score": np.repeat(mean, kk),
+                        "sd_score": np.repeat(sd, kk),
+                    }
+                )
 
     return sigs.mapInPandas(score_batches, _TOP_SCHEMA)
 
@@ -322,7 +319,11 @@ def _broadcast_scores(model: NaiveBayesModel, sigs: DataFrame, k: int, dense: bo
 # --------------------------------------------------------------------------
 
 
-def _shuffle_scores(model: NaiveBayesModel, sigs: DataFrame, k: int, dense: bool) -> DataFrame:
+def _shuffle_scores(
+    model: NaiveBayesModel, sigs: DataFrame, k: int, dense: bool, idf_weighted: bool
+) -> DataFrame:
+    from pyspark.sql import Window
+
     from bayesline.operators.ids import dense_positions
 
     if dense:
@@ -351,37 +352,48 @@ def _shuffle_scores(model: NaiveBayesModel, sigs: DataFrame, k: int, dense: bool
     ).first()
     suu, suv, svv = (float(sums[c] or 0.0) for c in ("suu", "suv", "svv"))
 
-    sig_buckets = sigs.select(
-        *SIG_COLS, F.explode(F.arrays_zip("buckets", "tfs")).alias("_z")
-    ).select(*SIG_COLS, F.col("_z.buckets").alias("bucket"), F.col("_z.tfs").alias("tf"))
+    # Per signature and bucket, the (possibly weighted) count.
+    weights = F.coalesce(F.col("weights"), F.transform("buckets", lambda _: F.lit(1.0)))
+    sig_tf = (
+        sigs.select(*SIG_COLS, F.explode(F.arrays_zip(F.col("buckets").alias("b"), weights.alias("w"))).alias("z"))
+        .groupBy(*SIG_COLS, F.col("z.b").alias("bucket"))
+        .agg(F.sum("z.w").alias("tf"))
+    )
+    if idf_weighted:
+        unseen = F.log(F.lit(float(model.params["n_docs"])) + 1.0)
+        sig_tf = sig_tf.join(model.idf.select("bucket", "idf"), "bucket", "left").withColumn(
+            "tf", F.col("tf") * F.coalesce(F.col("idf"), unseen)
+        ).drop("idf")
+    sig_tf = sig_tf.persist(StorageLevel.MEMORY_AND_DISK)
+    totals = sig_tf.groupBy(*SIG_COLS).agg(F.sum("tf").alias("n_tokens"))
+    sig_n = sigs.select(*SIG_COLS).join(totals, SIG_COLS, "left").fillna(0.0, subset=["n_tokens"])
+
     lw = model.weights.select("class_id", "bucket", F.log1p(F.col("weight") / a).alias("lw"))
     shared = (
-        sig_buckets.join(lw, "bucket")
+        sig_tf.join(lw, "bucket")
         .groupBy(*SIG_COLS, "class_id")
         .agg(F.sum((F.col("tf") * F.col("lw")).cast(exact)).cast("double").alias("s"))
     )
-    n = F.col("n_tokens").cast("double")
-    matched = shared.join(cls, "class_id").withColumn(
-        "log_score", F.col("pa") + n * F.col("pb") + F.col("s")
+    n = F.col("n_tokens")
+    matched = (
+        shared.join(sig_n, SIG_COLS)
+        .join(cls, "class_id")
+        .withColumn("log_score", F.col("pa") + n * F.col("pb") + F.col("s"))
     ).persist(StorageLevel.MEMORY_AND_DISK)
 
     # Mean and deviation over all K classes, from per-class sums.
     moments = matched.groupBy(*SIG_COLS).agg(
         F.sum("s").alias("ss"),
-        F.sum(2.0 * (F.col("u") + n * F.col("v")) * F.col("s") + F.col("s") * F.col("s")).alias(
-            "sq"
-        ),
-    )
-    all_sigs = sigs.select(*SIG_COLS).join(moments, SIG_COLS, "left").fillna(
-        0.0, subset=["ss", "sq"]
+        F.sum(2.0 * (F.col("u") + n * F.col("v")) * F.col("s") + F.col("s") * F.col("s")).alias("sq"),
     )
     kf = float(max(n_cls, 1))
-    var = (
-        F.lit(suu) + 2.0 * n * F.lit(suv) + n * n * F.lit(svv) + F.col("sq")
-    ) / kf - (F.col("ss") / kf) ** 2
+    all_sigs = sig_n.join(moments, SIG_COLS, "left").fillna(0.0, subset=["ss", "sq"])
+    var = (F.lit(suu) + 2.0 * n * F.lit(suv) + n * n * F.lit(svv) + F.col("sq")) / kf - (
+        F.col("ss") / kf
+    ) ** 2
     mean = F.lit(mean_a) + n * F.lit(mean_b) + F.col("ss") / kf
     sd = F.sqrt(F.greatest(var, F.lit(0.0)))
-    all_sigs = all_sigs.select(
+    stats = all_sigs.select(
         *SIG_COLS,
         mean.alias("mean_score"),
         F.when(sd <= ZERO_DEVIATION * F.greatest(F.lit(1.0), F.abs(mean)), None)
@@ -405,7 +417,7 @@ def _shuffle_scores(model: NaiveBayesModel, sigs: DataFrame, k: int, dense: bool
     near = ranked_matched.select(*SIG_COLS, "crank", offsets).select(
         *SIG_COLS, (F.col("crank") + F.col("_i")).alias("crank")
     )
-    starts = sigs.where(F.col("n_tokens") > 0).select(
+    starts = sig_n.where(n > 0).select(
         *SIG_COLS, F.explode(F.sequence(F.lit(1), F.lit(k))).alias("crank")
     )
     free = (
@@ -414,29 +426,25 @@ def _shuffle_scores(model: NaiveBayesModel, sigs: DataFrame, k: int, dense: bool
         .distinct()
         .join(ranked_matched.select(*SIG_COLS, "crank"), SIG_COLS + ["crank"], "left_anti")
     )
-    from pyspark.sql import Window
-
     w_free = Window.partitionBy(*SIG_COLS).orderBy("crank")
     free = (
         free.withColumn("_r", F.row_number().over(w_free))
         .where(F.col("_r") <= k)
         .join(ranking.select("crank", "class_id", "pa", "pb"), "crank")
+        .join(sig_n, SIG_COLS)
         .select(*SIG_COLS, "class_id", (F.col("pa") + n * F.col("pb")).alias("log_score"))
     )
     # Empty queries score their prior everywhere: the lowest class ids win.
-    empty = sigs.where(F.col("n_tokens") == 0).select(
-        *SIG_COLS, F.explode(F.sequence(F.lit(0), F.lit(min(k, n_cls) - 1))).alias("_pos")
-    )
-    first_classes = ranking.select("class_id", "pa").withColumn(
-        "_pos", F.col("class_id")
+    empty = sig_n.where(n == 0).select(
+        *SIG_COLS, F.explode(F.sequence(F.lit(0), F.lit(max(min(k, n_cls), 1) - 1))).alias("class_id")
     )
-    empty = empty.join(first_classes, "_pos").select(
-        *SIG_COLS, "class_id", F.col("pa").alias("log_score")
+    empty = empty.join(cls.select("class_id", F.col("pa").alias("log_score")), "class_id").select(
+        *SIG_COLS, "class_id", "log_score"
     )
     candidates = (
         matched.select(*SIG_COLS, "class_id", "log_score").unionByName(free).unionByName(empty)
     )
-    return _top_from_candidates(candidates, k).join(all_sigs, SIG_COLS)
+    return _top_from_candidates(candidates, k).join(stats, SIG_COLS)
 
 
 def _top_from_candidates(candidates: DataFrame, k: int) -> DataFrame:
@@ -458,22 +466,23 @@ def _top_from_candidates(candidates: DataFrame, k: int) -> DataFrame:
             F.col("_w.class_id").alias("class_id"),
             F.col("_w.log_score").alias("log_score"),
         )
+    # The top k can only come from candidates within the tolerance of the
+    # k-th best score; only those few go through the greedy tie rule.
     w = Window.partitionBy(*SIG_COLS).orderBy(F.desc("log_score"), "class_id")
-    ranked = candidates.withColumn("_r", F.row_number().over(w))
+    kth = (
+        candidates.withColumn("_r", F.row_number().over(w))
+        .where(F.col("_r") <= k)
+        .groupBy(*SIG_COLS)
+        .agg(F.min("log_score").alias("_kth"))
+    )
     near = (
-        candidates.join(
-            ranked.where(F.col("_r") <= k).groupBy(*SIG_COLS).agg(F.min("log_score").alias("_kth")),
-            SIG_COLS,
-        )
+        candidates.join(kth, SIG_COLS)
         .where(F.col("log_score") >= F.col("_kth") - 2 * TIE_TOLERANCE * F.abs(F.col("_kth")))
         .drop("_kth")
     )
     schema = T.StructType(
-        [
-            T.StructField("sig_key", T.LongType()),
-            T.StructField("sig_check", T.IntegerType()),
-            T.StructField("n_tokens", T.DoubleType()),
-            T.StructField("n_buckets", T.IntegerType()),
+        _SIG_FIELDS
+        + [
             T.StructField("rank", T.IntegerType()),
             T.StructField("class_id", T.LongType()),
             T.StructField("log_score", T.DoubleType()),
@@ -482,17 +491,13 @@ def _top_from_candidates(candidates: DataFrame, k: int) -> DataFrame:
 
     def greedy(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("class_id")
-        s = pdf["log_score"].to_numpy()[None, :]
-        picks, vals = _rank_top(s, k)
+        picks, vals = _rank_top(pdf["log_score"].to_numpy()[None, :], k)
         ids = pdf["class_id"].to_numpy()[picks[0]]
         kk = len(ids)
-        head = pdf.iloc[0]
         return pd.DataFrame(
             {
-                "sig_key": [head["sig_key"]] * kk,
-                "sig_check": [head["sig_check"]] * kk,
-                "n_tokens": [head["n_tokens"]] * kk,
-                "n_buckets": [head["n_buckets"]] * kk,
+                "sig_key": np.repeat(pdf["sig_key"].iloc[0], kk),
+                "sig_check": np.repeat(pdf["sig_check"].iloc[0], kk),
                 "rank": np.arange(1, kk + 1, dtype=np.int32),
                 "class_id": ids,
                 "log_score": vals[0],
@@ -514,20 +519,23 @@ def score(
     k: int = 1,
     dense: bool = False,
     strategy: str = "auto",
+    idf_weighted: bool = False,
 ) -> DataFrame:
     """Score query vectors (from :func:`query_vectors`).
 
     Returns ``id_col, rank, class_id, log_score, mean_score, sd_score``: the
     top ``k`` classes per query (``rank`` 1..min(k, K)), or with ``dense``
-    every class (``rank`` is 1 for the winner and 0 otherwise).
+    every class (``rank`` is 1 for the winner and 0 otherwise). With
+    ``idf_weighted`` each query count is multiplied by the model's IDF of
+    its bucket (``ln(N + 1)`` for buckets unseen in training).
     """
     keyed = with_signature(vectors)
-    sigs = keyed.select(*SIG_COLS, "buckets", "tfs").dropDuplicates(SIG_COLS)
+    sigs = keyed.select(*SIG_COLS, "buckets", "weights").dropDuplicates(SIG_COLS)
     chosen = choose_strategy(model, strategy)
     if chosen == "broadcast":
-        scored = _broadcast_scores(model, sigs, k, dense)
+        scored = _broadcast_scores(model, sigs, k, dense, idf_weighted)
     else:
-        scored = _shuffle_scores(model, sigs, k, dense)
+        scored = _shuffle_scores(model, sigs, k, dense, idf_weighted)
     return keyed.select(id_col, *SIG_COLS).join(scored, SIG_COLS).drop(*SIG_COLS)
 
 

@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 from bayesline.functions.hashing import bucket as bucket_of
 from bayesline.functions.tokens import tokenize
-from bayesline.operators.bayes import NaiveBayesModel, fit_naive_bayes
-from bayesline.operators.features import term_frequencies
+from bayesline.operators.bayes import NaiveBayesModel, fit_from_buckets
+from bayesline.operators.features import bucket_array, term_frequencies
 from bayesline.operators.ids import dense_positions
 from bayesline.operators.scoring import query_vectors, score, standard_score
 from bayesline.session import work_path
@@ -57,28 +57,22 @@ def train_articles(
     """
     tokens = F.col(pretokenized) if pretokenized else tokenize(F.col("text"), tokenizer)
     docs = ensure_parallel(articles).select(
-        F.col("class_id").alias("_doc"),
         "class_id",
         *class_cols,
-        tokens.alias("tokens"),
+        bucket_array(tokens, hash_scheme, width).alias("buckets"),
     ).persist(StorageLevel.MEMORY_AND_DISK)
-    tf = term_frequencies(docs, ["_doc", "class_id"], "tokens", hash_scheme, width).persist(
-        StorageLevel.MEMORY_AND_DISK
-    )
     classes = docs.select(
         "class_id",
         F.col(class_cols[0]).alias("label"),
         *[c for c in class_cols if c != "label"],
-        F.size("tokens").cast("bigint").alias("n_tokens"),
+        F.size("buckets").cast("bigint").alias("n_tokens"),
     )
-    return fit_naive_bayes(
-        docs.select("_doc", "class_id"),
-        tf,
+    return fit_from_buckets(
+        docs.select("class_id", "buckets"),
         classes,
         width=width,
         hash_scheme=hash_scheme,
         tokenizer=tokenizer,
-        doc_col="_doc",
     )
 
 
@@ -111,8 +105,8 @@ def search(
 ) -> DataFrame:
     """Best ``k`` articles per query: ``id_col, rank, class_id, title,
     log_score, standard_score``."""
-    vectors = query_vectors(queries, id_col, "tokens", model, idf_weighted=idf_weighted)
-    best = score(model, vectors, id_col, k=k)
+    vectors = query_vectors(queries, id_col, "tokens", model)
+    best = score(model, vectors, id_col, k=k, idf_weighted=idf_weighted)
     return best.join(model.classes.select("class_id", F.col("label").alias("title")), "class_id").select(
         id_col, "rank", "class_id", "title", "log_score", standard_score().alias("standard_score")
     )

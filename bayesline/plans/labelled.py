@@ -16,8 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bayesline.functions.tokens import tokenize
-from bayesline.operators.bayes import NaiveBayesModel, dense_model, fit_naive_bayes
-from bayesline.operators.features import dense_idf, fit_idf, term_frequencies
+from bayesline.operators.bayes import NaiveBayesModel, dense_model, fit_from_buckets
+from bayesline.operators.features import bucket_array, dense_idf, fit_idf, term_frequencies
 from bayesline.operators.ids import dense_ids_of_values
 from bayesline.operators.scoring import posterior, query_vectors, score, standard_score
 from bayesline.sources.labelled import current_labels, latest_texts, unlabelled_documents
@@ -59,14 +59,13 @@ def train(
     settings: LabelledSettings = DEFAULT,
     use_idf: bool = True,
 ) -> NaiveBayesModel:
-    """Fit a model on ``training`` (``doc_id, class_id, tokens``)."""
-    training = training.persist(StorageLevel.MEMORY_AND_DISK)
-    tf = term_frequencies(
-        training, ["doc_id", "class_id"], "tokens", settings.hash_scheme, settings.width
-    ).persist(StorageLevel.MEMORY_AND_DISK)
-    return fit_naive_bayes(
-        training.select("doc_id", "class_id"),
-        tf,
+    """Fit a model on ``training`` (``class_id, tokens``)."""
+    docs = training.select(
+        "class_id",
+        bucket_array("tokens", settings.hash_scheme, settings.width).alias("buckets"),
+    )
+    return fit_from_buckets(
+        docs,
         classes,
         width=settings.width,
         smoothing=settings.smoothing,
