@@ -529,7 +529,7 @@ def score(
     ``idf_weighted`` each query count is multiplied by the model's IDF of
     its bucket (``ln(N + 1)`` for buckets unseen in training).
     """
-    keyed = with_signature(vectors)
+    keyed = with_signature(vectors).persist(StorageLevel.MEMORY_AND_DISK)
     sigs = keyed.select(*SIG_COLS, "buckets", "weights").dropDuplicates(SIG_COLS)
     chosen = choose_strategy(model, strategy)
     if chosen == "broadcast":
