@@ -60,17 +60,20 @@ classes AS (SELECT class_id, label, n_docs,
             FROM cls JOIN cnt USING (class_id) LEFT JOIN t USING (class_id), n, kk)"""
 
 
-def _scores(queries: str, width: int = 1000) -> str:
+def _scores(queries: str, width: int = 1000, idf_weighted: bool = False) -> str:
     """CTEs ``qtf, scores, best, win, stats`` over ``queries(qid, toks)``."""
+    weight = "qtf.tf * coalesce(qi.idf, ln(n.n + 1))" if idf_weighted else "qtf.tf"
+    idf_join = "LEFT JOIN idf qi ON qi.bucket = qtf.bucket CROSS JOIN n" if idf_weighted else ""
     return f"""
 qtf AS (SELECT qid, bucket, count(*)::BIGINT AS tf FROM (
           SELECT qid, {_md5_bucket('tok', width)} AS bucket
           FROM (SELECT qid, unnest(toks) AS tok FROM {queries})) GROUP BY ALL),
 scores AS (
-  SELECT q.qid, c.class_id, c.log_prior + coalesce(sum(qtf.tf * ln((coalesce(w.w, 0) + 1) / (c.t + {width}))), 0) AS score
+  SELECT q.qid, c.class_id, c.log_prior + coalesce(sum({weight} * ln((coalesce(w.w, 0) + 1) / (c.t + {width}))), 0) AS score
   FROM {queries} q CROSS JOIN classes c
   LEFT JOIN qtf ON qtf.qid = q.qid
   LEFT JOIN w ON w.class_id = c.class_id AND w.bucket = qtf.bucket
+  {idf_join}
   GROUP BY q.qid, c.class_id, c.log_prior),
 best AS (SELECT qid, max(score) AS m FROM scores GROUP BY qid),
 win AS (SELECT s.qid, min(s.class_id) AS class_id FROM scores s JOIN best b USING (qid)
@@ -281,3 +284,62 @@ SEARCH_SELF_RETRIEVAL_SQL = f"""
 WITH {_article_model()},
 q AS (SELECT class_id AS qid, toks[1:8] AS toks FROM docs WHERE class_id % 20 = 0), {_scores('q')}
 SELECT qid AS class_id, class_id AS winner_class_id, (qid = class_id) AS hit FROM win"""
+
+
+IDF_WEIGHTED_QUERY_SEARCH_SQL = f"""
+WITH {_article_model()}, {_REQUESTS_SEG}, {_scores('req', idf_weighted=True)}
+SELECT w.qid AS request_id, w.class_id, c.label AS title, w.log_score, w.standard_score
+FROM winners w JOIN classes c USING (class_id)"""
+
+# ------------------------------------------------------------------ texts and requests
+
+FLATTEN_TEXT_SQL = """
+SELECT DISTINCT doc_id, text, replace(text, chr(10), '') AS flat, replace(text, chr(10), ' ') AS flat_spaced
+FROM labelled_docs WHERE text IS NOT NULL"""
+
+_DISTINCT_REQUESTS = """
+dr AS (SELECT request_id, any_value(keywords) AS kw FROM keyword_requests GROUP BY request_id)"""
+
+TOKENIZE_WHITESPACE_SQL = f"""
+WITH {_DISTINCT_REQUESTS},
+t AS (SELECT request_id, regexp_extract_all(kw, {WS}) AS toks FROM dr WHERE kw IS NOT NULL)
+SELECT request_id, (generate_subscripts(toks, 1) - 1)::INTEGER AS position, unnest(toks) AS token FROM t"""
+
+TOKENIZE_DELIMITED_SQL = f"""
+WITH {_DISTINCT_REQUESTS},
+t AS (SELECT request_id, string_split(kw, ' ') AS toks FROM dr WHERE kw IS NOT NULL)
+SELECT request_id, (generate_subscripts(toks, 1) - 1)::INTEGER AS position, unnest(toks) AS token FROM t"""
+
+QUERY_TF_SQL = f"""
+WITH {_DISTINCT_REQUESTS},
+t AS (SELECT request_id, regexp_extract_all(coalesce(kw, ''), {SEG}) AS toks FROM dr),
+b AS (SELECT request_id, {_md5_bucket('tok')} AS bucket FROM (SELECT request_id, unnest(toks) AS tok FROM t))
+SELECT b.request_id, b.bucket, count(*)::BIGINT AS tf, any_value(len(t.toks))::BIGINT AS n_tokens
+FROM b JOIN t USING (request_id) GROUP BY b.request_id, b.bucket"""
+
+# ------------------------------------------------------------------ shared documents
+
+PREDICT_LANGUAGE_HOLDOUT_SQL = f"""
+WITH train AS (SELECT doc_id, lang AS label, regexp_extract_all(coalesce(text, ''), {WS}) AS toks
+               FROM documents WHERE doc_id % 5 <> 0 AND lang IS NOT NULL),
+test AS (SELECT doc_id AS qid, regexp_extract_all(coalesce(text, ''), {WS}) AS toks FROM documents WHERE doc_id % 5 = 0),
+{_model('train')}, {_scores('test')}
+SELECT w.qid AS doc_id, c.label, w.log_score, w.standard_score FROM winners w JOIN classes c USING (class_id)"""
+
+QUALITY_CLASSIFIER_HOLDOUT_SQL = f"""
+WITH lab AS (SELECT d.doc_id, CAST(l.quality AS VARCHAR) AS label, d.text FROM documents d JOIN labels l USING (doc_id)
+             WHERE l.quality IS NOT NULL),
+train AS (SELECT doc_id, label, regexp_extract_all(coalesce(text, ''), {WS}) AS toks FROM lab WHERE doc_id % 5 <> 0),
+test AS (SELECT doc_id AS qid, label AS quality, regexp_extract_all(coalesce(text, ''), {WS}) AS toks FROM lab WHERE doc_id % 5 = 0),
+{_model('train')}, {_scores('test')}
+SELECT t.qid AS doc_id, t.quality, c.label AS predicted, (c.label = t.quality) AS correct
+FROM winners w JOIN classes c USING (class_id) JOIN test t USING (qid)"""
+
+SEARCH_BENCHMARK_ITEMS_SQL = f"""
+WITH arts AS (SELECT doc_id, text, (row_number() OVER (ORDER BY doc_id) - 1)::BIGINT AS class_id FROM documents),
+cls AS (SELECT class_id, doc_id AS label FROM arts),
+docs AS (SELECT class_id AS doc_id, class_id, regexp_extract_all(coalesce(text, ''), {WS}) AS toks FROM arts),
+{_model_core()},
+items AS (SELECT item_id AS qid, regexp_extract_all(coalesce(text, ''), {WS}) AS toks FROM benchmark),
+{_scores('items')}
+SELECT w.qid AS item_id, c.label AS doc_id, w.log_score, w.standard_score FROM winners w JOIN classes c USING (class_id)"""
