@@ -70,7 +70,8 @@ def repeated_passages(docs: DataFrame, least: int = LEAST_REPEAT) -> DataFrame:
     ``least`` bytes on, so single chunks that agree by chance do no harm.
     ``first_doc_id`` is the smallest id that holds any chunk of the passage.
     Cuts depend on the last bytes only, so text inserted before a passage
-    does not hide it. Rows without an id are passed over; rows that share one
+    does not hide it. Where one short word repeats over and over, all chunks
+    are too short to be looked up. Rows without an id are passed over; rows that share one
     are a single document and are not compared with each other.
     """
     cut = staged(chunks(docs.where(F.col("doc_id").isNotNull())), "chunks")
@@ -94,7 +95,7 @@ def remove_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
     """``docs`` without the given passages (``doc_id, start, end`` in bytes).
     A character that a cut divides goes as a whole."""
     spans = passages.groupBy(F.col("doc_id").alias("__doc_id")).agg(
-        F.sort_array(F.collect_list(F.struct(F.col("start").cast("int"), F.col("end").cast("int")))).alias("__spans")
+        F.sort_array(F.collect_list(F.struct("start", "end"))).alias("__spans")
     )
     columns = docs.columns
 

@@ -21,7 +21,7 @@ FORMATS = {
 #: Strings that the models judge: long runs of the characters of keys and identifiers.
 CANDIDATE = r"[A-Za-z0-9+/_=-]{16,}"
 #: Mean log-likelihood ratio per character from which a candidate counts as random.
-RANDOM_FROM = 1.0
+RANDOM_FROM = 0.0
 _ASCII = 128
 _BLOCK = 256
 
@@ -85,7 +85,7 @@ def labelled_strings(docs: DataFrame) -> DataFrame:
     values that a known format gives away, and words of 12 letters or more."""
     text = F.coalesce("text", F.lit(""))
     known = F.flatten(F.array(*(F.regexp_extract_all(text, F.lit(p), F.lit(g)) for p, g, _ in FORMATS.values())))
-    ordinary = F.regexp_extract_all(text, F.lit(r"\b[A-Za-z][a-z]{11,}\b"), F.lit(0))
+    ordinary = F.regexp_extract_all(text, F.lit(r"\b(?:[A-Za-z][a-z]{11,}|[A-Z]{12,})\b"), F.lit(0))
     least = min(n for *_, n in FORMATS.values())
     return docs.select(F.explode(F.concat(
         F.transform(F.filter(known, lambda v: F.char_length(v) >= least), lambda v: F.struct(v.alias("value"), F.lit(True).alias("secret"))),

@@ -35,7 +35,7 @@ class Settings:
     dims: int = 8
     widths: tuple[int, ...] = (1, 2, 3)
     filters: int = 4
-    epochs: int = 6
+    steps: int = 900
     batch: int = 64
     rate: float = 0.2
     seed: int = 7
@@ -116,7 +116,7 @@ def train(texts: list[np.ndarray], labels: np.ndarray, settings: Settings = Sett
         f[:, 0, 0] = 1 / width
     net.output[:: settings.filters] = 0.5
     weight = len(labels) / (2 * n)
-    for epoch in range(settings.epochs):
+    for epoch in range(-(-settings.steps * settings.batch // len(texts)) if texts else 0):
         rate = settings.rate / (1 + epoch)
         order = rng.permutation(len(texts))
         for batch in np.array_split(order, max(1, len(order) // settings.batch)):
