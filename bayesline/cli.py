@@ -11,8 +11,9 @@ from __future__ import annotations
 
 import sys
 
+from pyspark.sql import SparkSession
+
 from bayesline.plans.articles import classify_keywords_with, winner_line
-from bayesline.session import local_session
 from bayesline.sources.store import load_model
 
 
@@ -20,7 +21,7 @@ def main(argv: list[str]) -> int:
     if len(argv) != 2:
         print("usage: python -m bayesline.cli MODEL_PATH KEYWORDS", file=sys.stderr)
         return 2
-    spark = local_session()
+    spark = SparkSession.builder.appName("bayesline").getOrCreate()  # the launcher names the master
     result = classify_keywords_with(load_model(spark, argv[0]), argv[1]).persist()
     for row in result.orderBy("class_id").collect():
         print(f"{row.class_id}\t{row.title}\t{row.log_score}\t{row.standard_score}")

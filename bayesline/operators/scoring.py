@@ -23,19 +23,17 @@ Two physical strategies produce identical results:
     Arrow batches. This is the fast path for labelled models (K is the number
     of labels) and for moderate article models.
 
-``shuffle``
-    For models too big to broadcast (one class per article over a large
-    corpus). The shared-bucket part of each score is a distributed sparse
-    product: signature buckets join the weights on ``bucket`` and aggregate
-    per (signature, class). Classes sharing no bucket with a query are never
-    materialised: the mean and deviation come from per-class sums, and the
-    best such classes are found from a global ranking of classes. This needs
-    uniform priors (true whenever every class holds one document); other
-    models must fit the broadcast limit.
+``blocks``
+    For larger models, such as one class per article over a large corpus.
+    Classes are dealt into blocks under the same size limit and queries into
+    chunks; each task scores one chunk against one block and returns only
+    what the merged result may need. Any priors and all-class output work.
 """
 
 from __future__ import annotations
 
+import heapq
+
 import numpy as np
 import pandas as pd
 from pyspark import StorageLevel
@@ -45,6 +43,8 @@ from pyspark.sql import types as T
 
 from bayesline.operators.bayes import NaiveBayesModel
 from bayesline.operators.features import bucket_array
+from bayesline.session import work_path
+from bayesline.sources.store import save_table
 
 TIE_TOLERANCE = 1e-9
 # A deviation this small relative to the scores means "all scores equal".
@@ -53,6 +53,8 @@ ZERO_DEVIATION = 1e-12
 DEFAULT_BROADCAST_WEIGHTS = 5_000_000
 # Scores materialised at once per task in the broadcast path.
 _CHUNK_CELLS = 2_000_000
+# Distinct queries that a task of the block strategy gets.
+_CHUNK_QUERIES = 5_000
 
 SIG_COLS = ["sig_key", "sig_check"]
 
@@ -102,13 +104,13 @@ def broadcast_limit(spark) -> int:
 
 
 def choose_strategy(model: NaiveBayesModel, strategy: str = "auto") -> str:
-    if strategy in ("broadcast", "shuffle"):
+    if strategy in ("broadcast", "blocks"):
         return strategy
     if strategy != "auto":
         raise ValueError(f"unknown scoring strategy {strategy!r}")
     spark = model.classes.sparkSession
     size = int(model.params["n_weights"]) + int(model.params["n_classes"])
-    return "broadcast" if size <= broadcast_limit(spark) else "shuffle"
+    return "broadcast" if size <= broadcast_limit(spark) else "blocks"
 
 
 # --------------------------------------------------------------------------
@@ -116,47 +118,43 @@ def choose_strategy(model: NaiveBayesModel, strategy: str = "auto") -> str:
 # --------------------------------------------------------------------------
 
 
-def _model_arrays(model: NaiveBayesModel, idf_weighted: bool) -> dict:
-    """Collect the model to the driver as compact arrays (only ever called
-    after the size check of :func:`choose_strategy`)."""
-    a = model.smoothing
-    extra = {}
-    if idf_weighted:
-        if model.idf is None:
-            raise ValueError("the model has no IDF table")
-        idf = model.idf.select("bucket", "idf").orderBy("bucket").toPandas()
-        extra = {
-            "idf_buckets": idf["bucket"].to_numpy(dtype=np.int64),
-            "idf_values": idf["idf"].to_numpy(dtype=np.float64),
-            "idf_unseen": float(np.log(float(model.params["n_docs"]) + 1.0)),
-        }
-    cls = (
-        model.classes.select("class_id", "log_prior", "log_norm")
-        .orderBy("class_id")
-        .toPandas()
-    )
-    w = (
-        model.weights.select("class_id", "bucket", "weight")
-        .orderBy("bucket", "class_id")
-        .toPandas()
-    )
+def _idf_arrays(model: NaiveBayesModel) -> dict:
+    """IDF per bucket; as many rows as the model has buckets."""
+    if model.idf is None:
+        raise ValueError("the model has no IDF table")
+    idf = model.idf.select("bucket", "idf").orderBy("bucket").toPandas()
+    return {
+        "idf_buckets": idf["bucket"].to_numpy(dtype=np.int64),
+        "idf_values": idf["idf"].to_numpy(dtype=np.float64),
+        "idf_unseen": float(np.log(float(model.params["n_docs"]) + 1.0)),
+    }
+
+
+def _arrays(cls: pd.DataFrame, w: pd.DataFrame, smoothing: float) -> dict:
+    """Compact arrays of some classes and their weights."""
+    cls, w = cls.sort_values("class_id"), w.sort_values(["bucket", "class_id"])
     class_ids = cls["class_id"].to_numpy(dtype=np.int64)
-    idx = np.searchsorted(class_ids, w["class_id"].to_numpy(dtype=np.int64))
     buckets = w["bucket"].to_numpy(dtype=np.int64)
     uniq, starts = np.unique(buckets, return_index=True)
-    indptr = np.append(starts, len(buckets)).astype(np.int64)
     return {
         "class_ids": class_ids,
         "prior": cls["log_prior"].to_numpy(dtype=np.float64),
         "norm": cls["log_norm"].to_numpy(dtype=np.float64),
-        "bucket_ids": uniq.astype(np.int64),
-        "indptr": indptr,
-        "cls_idx": idx.astype(np.int32),
-        "lw": np.log1p(w["weight"].to_numpy(dtype=np.float64) / a),
-        **extra,
+        "bucket_ids": uniq,
+        "indptr": np.append(starts, len(buckets)).astype(np.int64),
+        "cls_idx": np.searchsorted(class_ids, w["class_id"].to_numpy(dtype=np.int64)).astype(np.int32),
+        "lw": np.log1p(w["weight"].to_numpy(dtype=np.float64) / smoothing),
     }
 
 
+def _model_arrays(model: NaiveBayesModel, idf_weighted: bool) -> dict:
+    """The whole model as compact arrays (only ever called after the size
+    check of :func:`choose_strategy`)."""
+    cls = model.classes.select("class_id", "log_prior", "log_norm").toPandas()
+    w = model.weights.select("class_id", "bucket", "weight").toPandas()
+    return _arrays(cls, w, model.smoothing) | (_idf_arrays(model) if idf_weighted else {})
+
+
 def _lookup(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray, missing: float) -> np.ndarray:
     if len(keys) == 0:
         return np.full(len(wanted), missing)
@@ -197,12 +195,16 @@ def _score_matrix(m: dict, buckets_list, weights_list, idf_weighted: bool) -> np
     uniq_pos, col_of = np.unique(pos, return_inverse=True)
     n_u = len(uniq_pos)
     x = np.bincount(row_of * n_u + col_of, weights=vals, minlength=rows * n_u).reshape(rows, n_u)
-    starts = m["indptr"][uniq_pos]
-    counts = m["indptr"][uniq_pos + 1] - starts
-    flat = np.repeat(starts - np.cumsum(np.append(0, counts[:-1])), counts) + np.arange(counts.sum())
-    lmat = np.zeros((n_u, k), dtype=np.float64)
-    lmat[np.repeat(np.arange(n_u), counts), m["cls_idx"][flat]] = m["lw"][flat]
-    return scores + x @ lmat
+    step = max(1, _CHUNK_CELLS // k)  # buckets whose weights are laid out at once
+    for at in range(0, n_u, step):
+        part = uniq_pos[at : at + step]
+        starts = m["indptr"][part]
+        counts = m["indptr"][part + 1] - starts
+        flat = np.repeat(starts - np.cumsum(np.append(0, counts[:-1])), counts) + np.arange(counts.sum())
+        lmat = np.zeros((len(part), k), dtype=np.float64)
+        lmat[np.repeat(np.arange(len(part)), counts), m["cls_idx"][flat]] = m["lw"][flat]
+        scores += x[:, at : at + step] @ lmat
+    return scores
 
 
 def _chunks(buckets_list, k: int):
@@ -315,136 +317,90 @@ def _broadcast_scores(
 
 
 # --------------------------------------------------------------------------
-# Shuffle strategy
+# Block strategy
 # --------------------------------------------------------------------------
 
 
-def _shuffle_scores(
+def _contenders(scores: np.ndarray, k: int) -> np.ndarray:
+    """Positions (ascending by class id) that the best ``k`` of all classes
+    may come from, whatever the other blocks hold: a class drops out once
+    ``k`` classes with lower ids score at least as much."""
+    if len(scores) <= k:
+        return np.arange(len(scores))
+    kth = np.partition(scores, len(scores) - k)[len(scores) - k]
+    near = np.flatnonzero(scores >= kth - 2 * TIE_TOLERANCE * abs(kth))
+    kept, best = [], []
+    for i in near.tolist():
+        if len(best) < k:
+            heapq.heappush(best, scores[i])
+        elif scores[i] > best[0]:
+            heapq.heapreplace(best, scores[i])
+        else:
+            continue
+        kept.append(i)
+    return np.array(kept)
+
+
+def _block_scores(
     model: NaiveBayesModel, sigs: DataFrame, k: int, dense: bool, idf_weighted: bool
 ) -> DataFrame:
-    from pyspark.sql import Window
-
-    from bayesline.operators.ids import dense_positions
+    """Score against a model of any size.
 
+    Classes are dealt into blocks of bounded weight and distinct queries into
+    chunks; a task scores one chunk against one block. It returns every class
+    for ``dense``, else only those that may be among the best ``k`` overall,
+    and the count, mean and squared deviation of the scores. These are merged
+    per query.
+    """
+    spark = sigs.sparkSession
+    size = int(model.params["n_weights"]) + int(model.params["n_classes"])
+    n_blocks = max(1, -(-size // broadcast_limit(spark)))
+    n_chunks = max(1, -(-sigs.count() // _CHUNK_QUERIES))
+    block = F.pmod(F.xxhash64("class_id"), F.lit(n_blocks)).cast("int").alias("block")
+    every = lambda n, name: F.explode(F.sequence(F.lit(0), F.lit(n - 1))).alias(name)
+    classes = model.classes.select("class_id", "log_prior", "log_norm", F.lit(None).cast("long").alias("bucket"), F.lit(None).cast("double").alias("weight"))
+    weights = model.weights.select("class_id", F.lit(None).cast("double").alias("log_prior"), F.lit(None).cast("double").alias("log_norm"), F.col("bucket").cast("long"), F.col("weight").cast("double"))
+    left = classes.unionByName(weights).select("*", block).select("*", every(n_chunks, "chunk"))
+    chunk = F.pmod("sig_key", F.lit(n_chunks)).cast("int").alias("chunk")
+    right = sigs.select("*", chunk).select("*", every(n_blocks, "block"))
+    idf = spark.sparkContext.broadcast(_idf_arrays(model) if idf_weighted else {})
+    smoothing = model.smoothing
+
+    def run(key, own: pd.DataFrame, queries: pd.DataFrame) -> pd.DataFrame:
+        is_class = own["bucket"].isna()
+        m = _arrays(own[is_class], own[~is_class], smoothing) | idf.value
+        n_cls, out = len(m["class_ids"]), []
+        b_list, w_list = list(queries["buckets"]), list(queries["weights"])
+        for lo, hi in _chunks(b_list, n_cls) if n_cls else ():
+            s = _score_matrix(m, b_list[lo:hi], w_list[lo:hi], idf_weighted)
+            for i, row in enumerate(s):
+                pick = np.arange(n_cls) if dense else _contenders(row, k)
+                part = pd.DataFrame({"class_id": m["class_ids"][pick], "log_score": row[pick]})
+                part["sig_key"], part["sig_check"] = queries["sig_key"].iat[lo + i], queries["sig_check"].iat[lo + i]
+                part["n"] = np.where(np.arange(len(pick)) == 0, float(n_cls), np.nan)  # once for each block
+                part["mean"], part["spread"] = row.mean(), row.var() * n_cls
+                out.append(part)
+        return pd.concat(out)[names] if out else pd.DataFrame(columns=names)
+
+    schema = "sig_key long, sig_check int, class_id long, log_score double, n double, mean double, spread double"
+    names = [x.split()[0] for x in schema.split(", ")]
+    scored = left.groupBy("block", "chunk").cogroup(right.groupBy("block", "chunk")).applyInPandas(run, schema)
+    scored = save_table(scored, work_path(spark, "block-scores"))
+    parts = scored.where(F.col("n").isNotNull() & ~F.isnan("n")).groupBy(*SIG_COLS).agg(
+        F.collect_list(F.struct("n", "mean", "spread")).alias("parts"),
+        (F.sum(F.col("n") * F.col("mean")) / F.sum("n")).alias("mean_score"), F.sum("n").alias("n"),
+    )
+    apart = lambda s, p: s + p["spread"] + p["n"] * F.pow(p["mean"] - F.col("mean_score"), F.lit(2.0))
+    sd = F.sqrt(F.aggregate("parts", F.lit(0.0), apart) / F.col("n"))
+    level = F.lit(ZERO_DEVIATION) * F.greatest(F.lit(1.0), F.abs("mean_score"))
+    stats = parts.select(*SIG_COLS, "mean_score", F.when(sd > level, sd).alias("sd_score"))
+    top = _top_from_candidates(scored.select(*SIG_COLS, "class_id", "log_score"), 1 if dense else k)
     if dense:
-        raise ValueError(
-            "all-class scores need a model under the broadcast limit; "
-            "ask for the top classes instead"
+        winner = top.select(*SIG_COLS, F.col("class_id").alias("winner"))
+        top = scored.join(winner, SIG_COLS).select(
+            *SIG_COLS, (F.col("class_id") == F.col("winner")).cast("int").alias("rank"), "class_id", "log_score"
         )
-    if not model.params.get("uniform_prior", False):
-        raise ValueError(
-            "the shuffle scoring strategy needs uniform class priors; "
-            "raise bayesline.scoring.maxBroadcastWeights for this model"
-        )
-    a = model.smoothing
-    exact = "decimal(38,18)"
-    n_cls = int(model.params["n_classes"])
-    cls = model.classes.select(
-        "class_id", F.col("log_prior").alias("pa"), F.col("log_norm").alias("pb")
-    )
-    facts = cls.agg(F.avg("pa").alias("ma"), F.avg("pb").alias("mb")).first()
-    mean_a, mean_b = float(facts["ma"]), float(facts["mb"])
-    cls = cls.withColumn("u", F.col("pa") - mean_a).withColumn("v", F.col("pb") - mean_b)
-    sums = cls.agg(
-        F.sum(F.col("u") * F.col("u")).alias("suu"),
-        F.sum(F.col("u") * F.col("v")).alias("suv"),
-        F.sum(F.col("v") * F.col("v")).alias("svv"),
-    ).first()
-    suu, suv, svv = (float(sums[c] or 0.0) for c in ("suu", "suv", "svv"))
-
-    # Per signature and bucket, the (possibly weighted) count.
-    weights = F.coalesce(F.col("weights"), F.transform("buckets", lambda _: F.lit(1.0)))
-    sig_tf = (
-        sigs.select(*SIG_COLS, F.explode(F.arrays_zip(F.col("buckets").alias("b"), weights.alias("w"))).alias("z"))
-        .groupBy(*SIG_COLS, F.col("z.b").alias("bucket"))
-        .agg(F.sum("z.w").alias("tf"))
-    )
-    if idf_weighted:
-        unseen = F.log(F.lit(float(model.params["n_docs"])) + 1.0)
-        sig_tf = sig_tf.join(model.idf.select("bucket", "idf"), "bucket", "left").withColumn(
-            "tf", F.col("tf") * F.coalesce(F.col("idf"), unseen)
-        ).drop("idf")
-    sig_tf = sig_tf.persist(StorageLevel.MEMORY_AND_DISK)
-    totals = sig_tf.groupBy(*SIG_COLS).agg(F.sum("tf").alias("n_tokens"))
-    sig_n = sigs.select(*SIG_COLS).join(totals, SIG_COLS, "left").fillna(0.0, subset=["n_tokens"])
-
-    lw = model.weights.select("class_id", "bucket", F.log1p(F.col("weight") / a).alias("lw"))
-    shared = (
-        sig_tf.join(lw, "bucket")
-        .groupBy(*SIG_COLS, "class_id")
-        .agg(F.sum((F.col("tf") * F.col("lw")).cast(exact)).cast("double").alias("s"))
-    )
-    n = F.col("n_tokens")
-    matched = (
-        shared.join(sig_n, SIG_COLS)
-        .join(cls, "class_id")
-        .withColumn("log_score", F.col("pa") + n * F.col("pb") + F.col("s"))
-    ).persist(StorageLevel.MEMORY_AND_DISK)
-
-    # Mean and deviation over all K classes, from per-class sums.
-    moments = matched.groupBy(*SIG_COLS).agg(
-        F.sum("s").alias("ss"),
-        F.sum(2.0 * (F.col("u") + n * F.col("v")) * F.col("s") + F.col("s") * F.col("s")).alias("sq"),
-    )
-    kf = float(max(n_cls, 1))
-    all_sigs = sig_n.join(moments, SIG_COLS, "left").fillna(0.0, subset=["ss", "sq"])
-    var = (F.lit(suu) + 2.0 * n * F.lit(suv) + n * n * F.lit(svv) + F.col("sq")) / kf - (
-        F.col("ss") / kf
-    ) ** 2
-    mean = F.lit(mean_a) + n * F.lit(mean_b) + F.col("ss") / kf
-    sd = F.sqrt(F.greatest(var, F.lit(0.0)))
-    stats = all_sigs.select(
-        *SIG_COLS,
-        mean.alias("mean_score"),
-        F.when(sd <= ZERO_DEVIATION * F.greatest(F.lit(1.0), F.abs(mean)), None)
-        .otherwise(sd)
-        .alias("sd_score"),
-    )
-
-    # Best classes sharing no bucket: with uniform priors their score is
-    # prior + n * log_norm, so they rank by log_norm (then class_id). The
-    # first k unmatched ranks of a query are among {r + i : r matched or 0,
-    # 1 <= i <= k}.
-    ranking = dense_positions(
-        cls.select("class_id", "pa", "pb", (-F.col("pb")).alias("neg_b")),
-        ["neg_b", "class_id"],
-        "crank",
-    ).withColumn("crank", F.col("crank") + 1)
-    ranked_matched = matched.select(*SIG_COLS, "class_id").join(
-        ranking.select("class_id", "crank"), "class_id"
-    )
-    offsets = F.explode(F.sequence(F.lit(1), F.lit(k))).alias("_i")
-    near = ranked_matched.select(*SIG_COLS, "crank", offsets).select(
-        *SIG_COLS, (F.col("crank") + F.col("_i")).alias("crank")
-    )
-    starts = sig_n.where(n > 0).select(
-        *SIG_COLS, F.explode(F.sequence(F.lit(1), F.lit(k))).alias("crank")
-    )
-    free = (
-        near.unionByName(starts)
-        .where(F.col("crank") <= n_cls)
-        .distinct()
-        .join(ranked_matched.select(*SIG_COLS, "crank"), SIG_COLS + ["crank"], "left_anti")
-    )
-    w_free = Window.partitionBy(*SIG_COLS).orderBy("crank")
-    free = (
-        free.withColumn("_r", F.row_number().over(w_free))
-        .where(F.col("_r") <= k)
-        .join(ranking.select("crank", "class_id", "pa", "pb"), "crank")
-        .join(sig_n, SIG_COLS)
-        .select(*SIG_COLS, "class_id", (F.col("pa") + n * F.col("pb")).alias("log_score"))
-    )
-    # Empty queries score their prior everywhere: the lowest class ids win.
-    empty = sig_n.where(n == 0).select(
-        *SIG_COLS, F.explode(F.sequence(F.lit(0), F.lit(max(min(k, n_cls), 1) - 1))).alias("class_id")
-    )
-    empty = empty.join(cls.select("class_id", F.col("pa").alias("log_score")), "class_id").select(
-        *SIG_COLS, "class_id", "log_score"
-    )
-    candidates = (
-        matched.select(*SIG_COLS, "class_id", "log_score").unionByName(free).unionByName(empty)
-    )
-    return _top_from_candidates(candidates, k).join(stats, SIG_COLS)
+    return top.join(stats, SIG_COLS)
 
 
 def _top_from_candidates(candidates: DataFrame, k: int) -> DataFrame:
@@ -535,7 +491,7 @@ def score(
     if chosen == "broadcast":
         scored = _broadcast_scores(model, sigs, k, dense, idf_weighted)
     else:
-        scored = _shuffle_scores(model, sigs, k, dense, idf_weighted)
+        scored = _block_scores(model, sigs, k, dense, idf_weighted)
     return keyed.select(id_col, *SIG_COLS).join(scored, SIG_COLS).drop(*SIG_COLS)
 
 

@@ -120,9 +120,9 @@ def read_corpus_tsv(spark: SparkSession, data_dir: str) -> DataFrame:
     return parse_corpus_lines(corpus_lines(spark, data_dir), on_malformed="drop")
 
 
-def quarantine_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Corpus lines without a tab, with reason ``no_tab``."""
-    return quarantine_corpus_lines(corpus_lines(spark, data_dir))
+def quarantine_corpus(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Corpus lines without a tab, with reason ``no_tab``, as stored under ``path``."""
+    return store.save_table(quarantine_corpus_lines(corpus_lines(spark, data_dir)), path or work_path(spark, "quarantine"))
 
 
 def assign_class_ids_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -308,14 +308,20 @@ def winner_line(result: DataFrame) -> str:
     return f"label: {row['title']}" if row else "label: "
 
 
-def classify_keywords(spark: SparkSession, data_dir: str, keywords: str = "status check") -> DataFrame:
-    """Train and store the article model once, then answer one keyword
-    string from the stored tables."""
-    root = work_path(spark, "keywords-model")
-    model, _ = article_model(spark, data_dir)
-    store.save_model(model, root)
-    stored = store.load_model(spark, root)
-    return classify_keywords_with(stored, keywords)
+def classify_keywords(
+    spark: SparkSession, data_dir: str, keywords: str = "status check", model_path: str | None = None
+) -> DataFrame:
+    """Answer one keyword string from the model stored under ``model_path``
+    and print its ``label: <title>`` line. Without a path, the article model
+    is trained and stored first."""
+    if model_path is None:
+        model_path = work_path(spark, "keywords-model")
+        store.save_model(article_model(spark, data_dir)[0], model_path)
+    result = store.save_table(
+        classify_keywords_with(store.load_model(spark, model_path), keywords), work_path(spark, "keywords-answer")
+    )
+    print(winner_line(result))
+    return result
 
 
 def search_benchmark_items(spark: SparkSession, data_dir: str) -> DataFrame:

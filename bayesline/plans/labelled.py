@@ -20,6 +20,8 @@ from bayesline.operators.bayes import NaiveBayesModel, dense_model, fit_from_buc
 from bayesline.operators.features import bucket_array, dense_idf, fit_idf, term_frequencies
 from bayesline.operators.ids import dense_ids_of_values
 from bayesline.operators.scoring import posterior, query_vectors, score, standard_score
+from bayesline.session import work_path
+from bayesline.sources import store
 from bayesline.sources.labelled import current_labels, latest_texts, unlabelled_documents
 from bayesline.sources.tables import ensure_parallel, read_table
 
@@ -102,13 +104,20 @@ def _winners(model: NaiveBayesModel, queries: DataFrame, id_col: str, k: int = 1
 # ---------------------------------------------------------------- model tables
 
 
+def stored_model(spark: SparkSession, model: NaiveBayesModel, path: str | None = None) -> NaiveBayesModel:
+    """``model`` saved under ``path`` (default: a new work folder) and loaded again."""
+    path = path or work_path(spark, "labelled-model")
+    store.save_model(model, path)
+    return store.load_model(spark, path)
+
+
 def classes_table(model: NaiveBayesModel) -> DataFrame:
     return model.classes.select("class_id", "label", "n_docs", "log_prior", "log_norm")
 
 
 def train_labelled_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Classes of the labelled model: ``class_id, label, n_docs, log_prior, log_norm``."""
-    return classes_table(train_labelled(_docs(spark, data_dir)))
+    return classes_table(stored_model(spark, train_labelled(_docs(spark, data_dir))))
 
 
 def fit_idf_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -151,8 +160,9 @@ def training_set_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fit_naive_bayes_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Non-zero conditionals: ``class_id, bucket, weight, log_theta``."""
-    model = train_labelled(_docs(spark, data_dir))
+    """Non-zero conditionals: ``class_id, bucket, weight, log_theta``, from
+    the stored table, which is sorted by bucket."""
+    model = stored_model(spark, train_labelled(_docs(spark, data_dir)))
     return model.weights.select("class_id", "bucket", "weight", "log_theta")
 
 
@@ -177,17 +187,22 @@ def top_class_buckets(spark: SparkSession, data_dir: str, k: int = 10) -> DataFr
 # ---------------------------------------------------------------- scoring
 
 
-def classify_documents(spark: SparkSession, data_dir: str, settings: LabelledSettings = DEFAULT) -> DataFrame:
-    """Label every never-labelled document with the model's best class."""
+def classify_documents(
+    spark: SparkSession, data_dir: str, settings: LabelledSettings = DEFAULT, path: str | None = None
+) -> DataFrame:
+    """Label every never-labelled document with the model's best class. The
+    model and the predictions are stored under ``path``."""
+    path = path or work_path(spark, "classified")
     docs = _docs(spark, data_dir)
-    model = train_labelled(docs, settings)
+    model = stored_model(spark, train_labelled(docs, settings), f"{path}/model")
     targets = unlabelled_documents(docs).select(
         "doc_id", tokenize(F.col("text"), settings.tokenizer).alias("tokens")
     )
     best = _winners(model, targets, "doc_id")
-    return best.join(model.classes.select("class_id", "label"), "class_id").select(
+    predictions = best.join(model.classes.select("class_id", "label"), "class_id").select(
         "doc_id", "class_id", "label", "log_score", standard_score().alias("standard_score")
     )
+    return store.save_table(predictions, f"{path}/predictions")
 
 
 SAMPLE_MODE = LabelledSettings(tokenizer="delimited", hash_scheme="legacy")
@@ -249,24 +264,26 @@ def decode_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def classify_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every distinct keyword request labelled in one batch."""
+def classify_requests(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Every distinct keyword request labelled in one batch, stored under
+    ``path`` by the date it was received."""
+    path = path or work_path(spark, "request-labels")
     model, best = _request_scores(spark, data_dir, dense=False)
     req = read_table(spark, data_dir, "keyword_requests").groupBy("request_id").agg(
         F.min("received_at").alias("received_at"), F.min("client_id").alias("client_id")
     )
-    return (
-        best.join(model.classes.select("class_id", "label"), "class_id")
-        .join(req, "request_id")
-        .select("request_id", "received_at", "client_id", "label", "log_score")
-    )
+    columns = ["request_id", "received_at", "client_id", "label", "log_score"]
+    labelled = best.join(model.classes.select("class_id", "label"), "class_id").join(req, "request_id").select(*columns)
+    dated = labelled.withColumn("received_on", F.to_date("received_at"))
+    dated.write.mode("overwrite").partitionBy("received_on").parquet(path)
+    return spark.read.parquet(path).select(*columns)
 
 
 def score_documents_against_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every training document and flag disagreements with its label."""
     docs = _docs(spark, data_dir)
     training, classes = training_documents(docs)
-    model = train(training, classes)
+    model = stored_model(spark, train(training, classes))
     best = _winners(model, training.select("doc_id", "tokens"), "doc_id")
     labels = model.classes.select("class_id", F.col("label").alias("predicted"))
     return (

@@ -27,7 +27,9 @@ from bayesline.operators.bayes import NaiveBayesModel
 
 
 def _new_version() -> str:
-    return f"{time.strftime('%Y%m%d%H%M%S', time.gmtime())}-{uuid.uuid4().hex[:8]}"
+    """A name that sorts after those of earlier saves, to the nanosecond."""
+    now = time.time_ns()
+    return f"{time.strftime('%Y%m%d%H%M%S', time.gmtime(now // 10**9))}{now % 10**9:09d}-{uuid.uuid4().hex[:8]}"
 
 
 def save_model(model: NaiveBayesModel, path: str) -> str:

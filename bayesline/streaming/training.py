@@ -16,6 +16,7 @@ new document.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -35,7 +36,9 @@ def _state_path(root: str, batch_id: int) -> str:
 def _previous_state(spark: SparkSession, root: str, batch_id: int) -> DataFrame | None:
     try:
         states = spark.read.parquet(f"{root.rstrip('/')}/state")
-    except Exception:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
     done = states.where(F.col("batch") < batch_id).agg(F.max("batch").alias("b")).first()["b"]
     if done is None:

@@ -68,7 +68,7 @@ def compare(spark_df, sql: str, data_dir: str, key: list[str]) -> list[str]:
         problems.append(f"row count {len(got)} != {len(want)}")
     g = {tuple(_norm(r[k]) for k in key): r for _, r in got.iterrows()}
     w = {tuple(_norm(r[k]) for k in key): r for _, r in want.iterrows()}
-    for k_ in list(w)[:100000]:
+    for k_ in w:
         if k_ not in g:
             problems.append(f"missing key {k_}")
             continue

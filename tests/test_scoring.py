@@ -1,12 +1,15 @@
 """Both scoring strategies agree, including empty queries and identical
 articles (ties go to the lower class id)."""
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from bayesline.functions.tokens import tokenize
+from bayesline.operators import scoring
 from bayesline.operators.scoring import query_vectors, score
 from bayesline.plans.articles import train_articles
+from bayesline.plans.labelled import train
 
 ARTICLES = [
     (0, "alpha", "東京都の天気は晴れ。東京タワー"),
@@ -32,8 +35,39 @@ def _run(spark, strategy, k):
 
 
 @pytest.mark.parametrize("k", [1, 3])
-def test_strategies_agree(spark, k):
-    assert _run(spark, "broadcast", k) == _run(spark, "shuffle", k)
+def test_strategies_agree(spark, k, small_blocks):
+    assert _run(spark, "broadcast", k) == _run(spark, "blocks", k)
+
+
+@pytest.fixture
+def small_blocks(spark, monkeypatch):
+    """Blocks of a few weights and chunks of a few queries."""
+    monkeypatch.setattr(scoring, "_CHUNK_QUERIES", 3)
+    spark.conf.set("bayesline.scoring.maxBroadcastWeights", "8")
+    yield
+    spark.conf.unset("bayesline.scoring.maxBroadcastWeights")
+
+
+@pytest.mark.parametrize("dense", [False, True])
+def test_blocks_with_unequal_priors(spark, small_blocks, dense):
+    rows = [(0, ["a", "b"]), (0, ["a"]), (0, ["c"]), (1, ["b", "b"]), (2, ["c", "d"]), (3, ["d"]), (3, [])]
+    docs = spark.createDataFrame(rows, "class_id bigint, tokens array<string>")
+    classes = spark.createDataFrame([(i, f"c{i}") for i in range(4)], "class_id bigint, label string")
+    model = train(docs, classes)
+    queries = spark.createDataFrame([(i, q.split()) for i, q in enumerate(["a", "b b", "", "d c", "zz", "a b c d " * 50])], "qid bigint, tokens array<string>")
+    vectors = query_vectors(queries, "qid", "tokens", model)
+    got = {
+        way: sorted((r.qid, r.rank, r.class_id, round(r.log_score, 9), round(r.mean_score, 9), r.sd_score and round(r.sd_score, 9))
+                    for r in score(model, vectors, "qid", k=2, dense=dense, strategy=way).collect())
+        for way in ("broadcast", "blocks")
+    }
+    assert got["broadcast"] == got["blocks"] and len(got["blocks"]) == 6 * (4 if dense else 2)
+
+
+def test_contenders_keep_every_possible_winner():
+    scores = np.array([-5.0, -1.0, -1.0 - 1e-10, -1.0 + 1e-10, -3.0, -1.0 + 1e-10])
+    assert scoring._contenders(scores, 1).tolist() == [1, 3]
+    assert scoring._contenders(np.full(1000, -2.0), 3).tolist() == [0, 1, 2]
 
 
 def test_identical_articles_lower_id_wins(spark):
