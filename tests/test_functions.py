@@ -60,3 +60,10 @@ def test_segment_and_bigrams(spark):
     row = df.select(segment_tokens("t").alias("s"), bigram_tokens("t").alias("b")).first()
     assert row.s == ["東京都", "は", "、", "カタカナー", "と", "abc", "123", "x", "。"]
     assert row.b == ["東京", "京都", "は", "、", "カタ", "タカ", "カナ", "ナー", "と", "abc", "123", "x", "。"]
+
+
+def test_dictionary_segmenter_keeps_latin_and_digit_runs():
+    from bayesline.plans.morphemes import DictionarySegmenter
+
+    assert DictionarySegmenter(["東京", "東京都"])("東京都庁 hello2026!") == ["東京都", "庁", "hello", "2026", "!"]
+    assert DictionarySegmenter([])("東京 ok") == ["東", "京", "ok"]
