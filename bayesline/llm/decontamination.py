@@ -1,4 +1,4 @@
-"""Benchmark decontamination: rare word n-grams of test items find candidate
+"""Benchmark decontamination: word n-grams of test items find candidate
 passages, and Smith-Waterman alignment scores exact and edited copies."""
 
 from __future__ import annotations
@@ -15,8 +15,6 @@ from bayesline.llm.common import combine, staged, words
 from bayesline.sources.tables import read_table
 
 SEED_WORDS = 3
-#: Share of an item's n-grams, rarest first, that serve as seeds.
-RARE_SHARE = 0.5
 MATCH, MISMATCH, GAP = 2, -1, -1
 #: Alignment score, as a share of the item aligned with itself, from which a passage is a copy.
 LEAK_FROM = 0.6
@@ -51,9 +49,6 @@ class Items:
         place = place[order]
         return cls(table.column("item_id").to_numpy(), flat, edges, grams[place], item[place], place - edges[item[place]])
 
-    def keep(self, chosen: np.ndarray) -> Items:
-        return Items(self.ids, self.words, self.bounds, self.seeds[chosen], self.item[chosen], self.place[chosen])
-
     def mask(self) -> np.ndarray:
         """Quick test that passes every seed and few other hashes."""
         out = np.zeros(_FILTER, bool)
@@ -61,39 +56,6 @@ class Items:
         return out
 
 
-def rare_seeds(docs: DataFrame, items: Items) -> Items:
-    """Of each item, the share of n-grams that the fewest documents hold.
-    Tasks count over all documents; only counts of the items' own n-grams
-    are gathered."""
-    distinct = np.unique(items.seeds)
-    mask = items.mask()
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(len(distinct), np.int64)
-        for batch in batches:
-            for part in words(batch.column("text")):
-                grams = combine(part.hashes, SEED_WORDS)
-                at = np.flatnonzero(mask[grams % np.uint64(_FILTER)])
-                spot = np.searchsorted(distinct, grams[at])
-                good = (spot < len(distinct)) & (distinct[np.minimum(spot, len(distinct) - 1)] == grams[at])
-                doc = np.searchsorted(part.bounds, at[good], "right")
-                held = np.unique(doc * len(distinct) + spot[good])
-                total += np.bincount(held % len(distinct), minlength=len(distinct))
-        seen = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])], ["seed", "n"])
-
-    if not len(distinct):
-        return items
-    found = docs.select("text").mapInArrow(count, "seed bigint, n bigint").groupBy("seed").agg(F.sum("n").alias("n")).toArrow()
-    frequency = np.zeros(len(distinct), np.int64)
-    frequency[found.column("seed").to_numpy()] = found.column("n").to_numpy()
-    own = frequency[np.searchsorted(distinct, items.seeds)]
-    order = np.lexsort([items.place, own, items.item])
-    sizes = np.bincount(items.item, minlength=len(items.ids))
-    rank = np.arange(len(order)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-    return items.keep(np.sort(order[rank < np.ceil(sizes * RARE_SHARE)[items.item[order]]]))
-
-
 def align(texts: np.ndarray, items: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Smith-Waterman over words for many pairs at once: best local score of
     each row of ``texts`` with the same row of ``items``, and where it ends in
@@ -158,10 +120,12 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     passage of each pair, in bytes of UTF-8.
 
     Items are held by every task in blocks of bounded size, so texts are
-    never shuffled: one pass counts the items' n-grams over all documents,
-    the next aligns passages around the rare ones. Null and empty texts or
-    items give nothing, nor do items of fewer than three words; rows that
-    share an id report the better passage. Equal items all report.
+    never shuffled: one pass aligns the passages around every n-gram that a
+    text shares with an item. All n-grams of an item count, since an edit
+    breaks those around it and any of the others may be all that is left; a
+    copy without three words in a row of its item is not found. Null and empty
+    texts or items give nothing, nor do items of fewer than three words; rows
+    that share an id report the better passage. Equal items all report.
     """
     spark = docs.sparkSession
     sized = benchmark.where("item_id is not null and text is not null").select(
@@ -173,7 +137,6 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     for k in range(blocks):
         block = sized.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == k).select("item_id", "text").orderBy("item_id", "text")
         items = Items.read(block.toArrow())
-        items = rare_seeds(docs, items)
         shared = spark.sparkContext.broadcast((items, items.mask()))
 
         def run(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:

@@ -189,6 +189,17 @@ def test_benchmark_copies_with_edits(spark):
     assert 0.8 < got[2, 8].score < 1
 
 
+def test_benchmark_copies_with_every_fifth_word_replaced(spark):
+    items = {k: sentence(700 + k, 30 + k) for k in range(20)}
+    edited = lambda k: " ".join(f"new{i}" if i % 5 == 4 else w for i, w in enumerate(items[k].split()))
+    rows = [(k, f"{sentence(800 + k, 40)} {edited(k)} {sentence(900 + k, 20)}") for k in items]
+    rows += [(100 + k, items[k]) for k in range(10)]  # whole copies make the broken n-grams as common as the others
+    bench = spark.createDataFrame([*items.items()], "item_id bigint, text string")
+    got = {(r.doc_id, r.item_id): r.score for r in decontamination.leaked_items(table(spark, rows), bench).collect()}
+    assert set(got) == {(k, k) for k in items} | {(100 + k, k) for k in range(10)}
+    assert all(0.6 <= got[k, k] < 0.8 for k in items)
+
+
 def test_mix_reaches_its_targets(spark):
     rng = np.random.default_rng(4)
     share = {"a": 0.02, "b": 0.5, "c": 0.38, None: 0.1}
