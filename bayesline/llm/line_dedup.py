@@ -12,18 +12,22 @@ WINDOW_LINES = 3
 
 
 def line_windows(docs: DataFrame, size: int = WINDOW_LINES) -> DataFrame:
-    """Every run of ``size`` consecutive lines: ``doc_id, line, h, g``, where
-    ``line`` counts from 0 and ``h, g`` hash the lines. Runs without any word
-    are left out; texts with fewer lines have none."""
+    """Every run of ``size`` consecutive lines: ``doc_id, line, n, h, g``, where
+    ``line`` counts from 0, ``n`` is the number of lines and ``h, g`` hash
+    them. Runs without any word are left out. A text with fewer lines has one
+    run of all its lines, which equals only other such texts."""
     at = lambda i: [F.get("lines", i + k) for k in range(size)]
     run = lambda i: F.struct(
-        F.xxhash64(*at(i)).alias("h"), F.hash(*at(i)).alias("g"), F.concat(*at(i)).rlike(r"\S").alias("words")
+        F.xxhash64(*at(i)).alias("h"), F.hash(*at(i)).alias("g"), F.concat_ws("", *at(i)).rlike(r"\S").alias("words")
     )
-    lines = docs.select("doc_id", F.split("text", "\n", -1).alias("lines")).where(F.size("lines") >= size)
+    lines = docs.select("doc_id", F.split("text", "\n", -1).alias("lines")).where("lines is not null")
     return (
-        lines.select("doc_id", F.posexplode(F.transform(F.sequence(F.lit(0), F.size("lines") - size), run)))
+        lines.select(
+            "doc_id", F.least(F.size("lines"), F.lit(size)).alias("n"),
+            F.posexplode(F.transform(F.sequence(F.lit(0), F.greatest(F.size("lines") - size, F.lit(0))), run)),
+        )
         .where("col.words")
-        .select("doc_id", F.col("pos").alias("line"), "col.h", "col.g")
+        .select("doc_id", F.col("pos").alias("line"), "n", "col.h", "col.g")
     )
 
 
@@ -37,9 +41,9 @@ def repeated_lines(docs: DataFrame, size: int = WINDOW_LINES) -> DataFrame:
     """
     windows = staged(line_windows(docs, size), "line-windows")
     first = F.min(F.struct("doc_id", "line")).alias("first")
-    repeated = windows.groupBy("h", "g").agg(first, F.count("*").alias("n")).where("n > 1").drop("n")
+    repeated = windows.groupBy("h", "g").agg(first, F.count("*").alias("times")).where("times > 1").drop("times")
     later = windows.join(repeated, ["h", "g"]).where(F.struct("doc_id", "line") > F.col("first"))
-    covered = later.select("doc_id", F.explode(F.sequence(F.col("line"), F.col("line") + size - 1)).alias("line"))
+    covered = later.select("doc_id", F.explode(F.sequence(F.col("line"), F.col("line") + F.col("n") - 1)).alias("line"))
     return covered.groupBy("doc_id").agg(F.sort_array(F.collect_set("line")).alias("removed"))
 
 
@@ -66,6 +70,7 @@ def remove_repeated_lines(docs: DataFrame, size: int = WINDOW_LINES) -> DataFram
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All documents without repeated runs of three or more lines."""
+    """All documents without repeated runs of three or more lines and
+    repeated texts of fewer."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     return remove_repeated_lines(docs)

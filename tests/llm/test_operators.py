@@ -145,6 +145,12 @@ def test_repeated_line_windows(spark):
     assert got == want
 
 
+def test_copies_of_texts_of_one_or_two_lines(spark):
+    rows = [(1, "a b"), (2, "a b"), (3, "a b\nc"), (4, "a b\nc"), (5, "a b\nc\n"), (6, "c\na b"), (7, ""), (8, ""), (9, " \n"), (10, " \n"), (11, None)]
+    got = {r.doc_id: (r.text, r.removed) for r in line_dedup.remove_repeated_lines(table(spark, rows)).collect()}
+    assert got == {d: (t, []) for d, t in rows} | {2: ("", [0]), 4: ("", [0, 1])}
+
+
 def test_repeated_passages_survive_shifts(spark):
     passage = sentence(50, 60)
     rows = [(1, sentence(51, 80) + " " + passage), (2, "é! " + passage + " " + sentence(52, 90)), (3, sentence(53, 200)), (4, None), (5, "")]
