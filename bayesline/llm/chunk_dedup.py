@@ -12,28 +12,45 @@ from pyspark.sql import functions as F
 from bayesline.llm.common import hash_spans, mix, row_chunks, staged, text_buffers
 from bayesline.sources.tables import read_table
 
-#: One random 32-bit number for each byte value.
-GEAR = (mix(np.arange(1000, 1256, dtype=np.uint64)) >> np.uint64(32)).astype(np.uint32)
-#: A chunk ends where these bits of the rolling hash are 0: after 32 bytes on average, by the last 16 bytes alone.
-CUT_BITS = np.uint32(0b11111 << 11)
-#: Shorter chunks are not looked up; they count as repeated between repeated neighbours.
-LEAST_CHUNK = 12
+#: One random 16-bit number for each byte value.
+GEAR = (mix(np.arange(1000, 1256, dtype=np.uint64)) >> np.uint64(48)).astype(np.uint16)
+#: Bytes that the rolling hash covers.
+HASHED = 16
+#: A chunk ends where the hash is the least of so many positions on both sides: every 33 bytes on average.
+REACH = 16
 #: Shorter repeats are left alone.
 LEAST_REPEAT = 96
 
 
 def rolling_hash(data: np.ndarray) -> np.ndarray:
-    """Gear hash after each byte: ``h = (h << 1) + GEAR[byte]`` on 32 bits,
-    for all positions at once by doubling the window."""
+    """Gear hash after each byte: ``h = (h << 1) + GEAR[byte]`` on 16 bits, so
+    of the last ``HASHED`` bytes, for all positions at once by doubling the window."""
     h = GEAR[data]
-    for width in (1, 2, 4, 8, 16):
-        h[width:] += h[:-width] << np.uint32(width)
+    for width in (1, 2, 4, 8):
+        h[width:] += h[:-width] << np.uint16(width)
     return h
 
 
-def chunk_ends(data: np.ndarray) -> np.ndarray:
-    """Ends (exclusive) of the chunks of one or more texts' bytes."""
-    return np.flatnonzero((rolling_hash(data) & CUT_BITS) == 0) + 1
+def chunk_ends(data: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """Ends (exclusive) of the chunks of texts that lie one after the other in
+    ``data``, each from ``rows[i]`` to ``rows[i + 1]``. Chunks cover every
+    byte; only a text of up to ``REACH`` bytes makes a shorter one."""
+    h = low = rolling_hash(data)
+    for width in (1, 2, 4, 8, 16):
+        low = np.minimum(low[:-width], low[width:])
+    at = np.flatnonzero(h[REACH : len(h) - REACH] == np.minimum(low[:-1], low[1:])) + REACH if len(low) > 1 else np.zeros(0, np.int64)
+    # What a cut depends on lies within its text.
+    row = np.searchsorted(rows, at, "right") - 1
+    ends = at[(at - rows[row] >= REACH + HASHED - 1) & (at + REACH < rows[row + 1])] + 1
+    if (np.diff(ends) <= REACH).any():
+        # Equal hashes, as where a short word repeats: a cut that comes too early is passed over.
+        kept, last = [], -REACH - 1
+        for end in ends.tolist():
+            if end - last > REACH:
+                kept.append(last := end)
+        ends = np.array(kept)
+    ends = np.union1d(ends, rows[1:])
+    return ends[ends > 0]
 
 
 def chunks(docs: DataFrame) -> DataFrame:
@@ -47,11 +64,8 @@ def chunks(docs: DataFrame) -> DataFrame:
             for i, j in row_chunks(offsets):
                 base = offsets[i]
                 part, rows = data[base : offsets[j]], offsets[i : j + 1] - base
-                ends = np.union1d(chunk_ends(part), rows[1:])
-                ends = ends[ends > 0]
-                starts = np.r_[0, ends[:-1]]
-                long = ends - starts >= LEAST_CHUNK
-                starts, ends = starts[long], ends[long]
+                ends = chunk_ends(part, rows)
+                starts = np.r_[0, ends[:-1]][: len(ends)]
                 doc = np.searchsorted(rows, starts, "right") - 1
                 yield pa.RecordBatch.from_arrays([
                     ids.take(pa.array(i + doc)), pa.array((starts - rows[doc]).astype(np.int32)),
@@ -69,10 +83,11 @@ def repeated_passages(docs: DataFrame, least: int = LEAST_REPEAT) -> DataFrame:
     repeat it. Neighbouring repeated chunks form a passage, which counts from
     ``least`` bytes on, so single chunks that agree by chance do no harm.
     ``first_doc_id`` is the smallest id that holds any chunk of the passage.
-    Cuts depend on the last bytes only, so text inserted before a passage
-    does not hide it. Where one short word repeats over and over, all chunks
-    are too short to be looked up. Rows without an id are passed over; rows that share one
-    are a single document and are not compared with each other.
+    Cuts depend on the bytes around them only, so text inserted before a
+    passage does not hide it. A passage begins and ends with whole chunks: the
+    part of a chunk that is repeated at either end is not in it, nor counted.
+    Rows without an id are passed over; rows that share one are a single
+    document and are not compared with each other.
     """
     cut = staged(chunks(docs.where(F.col("doc_id").isNotNull())), "chunks")
     first = (
@@ -81,7 +96,7 @@ def repeated_passages(docs: DataFrame, least: int = LEAST_REPEAT) -> DataFrame:
     )
     repeats = cut.join(first, "digest").where("doc_id > first_doc_id").drop("digest")
     order = Window.partitionBy("doc_id").orderBy("start", "end")
-    apart = F.coalesce(F.col("start") - F.lag("end").over(order) >= LEAST_CHUNK, F.lit(True))
+    apart = F.coalesce(F.col("start") > F.lag("end").over(order), F.lit(True))
     runs = repeats.withColumn("fresh", apart.cast("int")).withColumn("run", F.sum("fresh").over(order))
     return (
         runs.groupBy("doc_id", "run")

@@ -165,6 +165,15 @@ def test_repeated_passages_survive_shifts(spark):
     assert len(dict(rows)[2].encode()) - len(left[2].encode()) == sum(r.end - r.start for r in spans)
 
 
+def test_repeated_passages_have_no_holes(spark):
+    passages = {k: sentence(3000 + k, 70) for k in range(150)} | {150 + k: f"{w} " * 80 for k, w in enumerate(("the", "of", "ñ", "and so", "a"))}
+    rows = [(k, f"{sentence(4000 + k, 20)} {p} {sentence(5000 + k, 20)}") for k, p in passages.items()]
+    rows += [(1000 + k, f"{sentence(6000 + k, 9)} {p} {sentence(7000 + k, 9)}") for k, p in passages.items()]
+    got = chunk_dedup.repeated_passages(table(spark, rows)).where("doc_id >= 1000").collect()
+    assert sorted(r.doc_id for r in got) == [1000 + k for k in passages]
+    assert all(r.first_doc_id == r.doc_id - 1000 for r in got)
+
+
 def test_toxicity_on_held_out_texts(spark):
     # Insults made up for this test: a stem with changing ends.
     rng = np.random.default_rng(0)
