@@ -12,6 +12,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -26,6 +27,8 @@ SHARD_TOKENS = 1 << 21
 #: Bits of a plane that are compressed together; ranks are stored for each such block.
 BLOCK_BITS = 1 << 16
 CACHED_PIECES = 1_000_000
+#: Pieces of this many bytes can be made to share a sum of powers, so they are hashed in another way.
+LONG_PIECE = 64
 TOKENIZER = "byte_bpe_50k.json"
 _MAGIC = b"WVLTMX01"
 _HEAD = struct.Struct("<8sQQIB")
@@ -184,22 +187,23 @@ _ALNUM, _VISIBLE, _BREAK = ((48, 57), (65, 90), (97, 122)), ((0x21, 0x7E),), ((9
 _MARK = ((0x21, 0x2F), (0x3A, 0x40), (0x5B, 0x60), (0x7B, 0x7E))
 #: First bytes of characters that are never white space.
 _SOLID = ((0x21, 0x7E), (0xC3, 0xDF), (0xE4, 0xF4))
-_LEFT = _roles(_ALNUM, _VISIBLE, _BREAK, ((32, 32),))
-_RIGHT = _roles(_MARK, _BREAK, _VISIBLE, _SOLID)
+_LEFT = _roles(_ALNUM, _VISIBLE, ((32, 32),))
+_RIGHT = _roles(_MARK, _BREAK, _SOLID)
 
 
 def piece_starts(data: np.ndarray) -> np.ndarray:
     """Mask of the bytes before which a byte-level BPE always parts a text:
-    a mark after a letter or digit, either side of a line break next to
-    visible ASCII, and a space before a visible character. Where UTF-8 bytes
-    leave it open, there is no cut and the piece is only larger."""
+    a mark after a letter or digit, a line break after visible ASCII, and a
+    space before a visible character. How line breaks are grouped depends on
+    what follows them, so they stay with it. Where UTF-8 bytes leave it open,
+    there is no cut and the piece is only larger."""
     left, right = _LEFT.take(data), _RIGHT.take(data)
     accented = (data[:-2] == 0xC3) & (data[1:-1] != 0x97) & (data[1:-1] != 0xB7)  # not the signs of arithmetic
     left[1:-1] |= accented
     pairs = left[:-1] & right[1:]
     out = np.zeros(len(data), bool)
-    out[1:] = (pairs & 0b111) != 0
-    out[:-1] |= (pairs & 0b1000) != 0
+    out[1:] = (pairs & 0b11) != 0
+    out[:-1] |= (pairs & 0b100) != 0
     return out
 
 
@@ -255,7 +259,10 @@ class TextEncoder:
         marks[rows[:-1][rows[:-1] < len(data)]] = True
         starts = np.flatnonzero(marks)
         ends = np.r_[starts[1:], len(data)]
-        distinct, first, which = np.unique(hash_spans(data, starts, ends), return_index=True, return_inverse=True)
+        hashes = hash_spans(data, starts, ends)
+        long = np.flatnonzero(ends - starts >= LONG_PIECE)
+        hashes[long] = [xxhash.xxh3_64_intdigest(whole[a:b]) for a, b in zip(starts[long].tolist(), ends[long].tolist(), strict=True)]
+        distinct, first, which = np.unique(hashes, return_index=True, return_inverse=True)
         keys = distinct.tolist()
         fresh = [i for i, k in enumerate(keys) if k not in self.known]
         if len(self.known) + len(fresh) > CACHED_PIECES:
