@@ -41,9 +41,10 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...] = WEIGHTS, max_r
         .withColumn("capped", F.sum("cap").over(filling) - F.col("cap"))
         .withColumn("open", F.sum("weight").over(filling.rowsBetween(0, Window.unboundedFollowing)))
         .withColumn("level", (F.col("total") - F.col("capped")) / F.col("open"))
+        .withColumn("place", F.row_number().over(filling))
     )
     # The level is right where the first source that it leaves below its cap stands.
-    level = F.min(F.when(F.col("level") <= F.col("full_at"), F.struct("full_at", "source", "level"))).over(everything)
+    level = F.min(F.when(F.col("level") <= F.col("full_at"), F.struct("place", "level"))).over(everything)
     return ranked.select(
         "source", "source_size", F.coalesce(F.least("cap", level["level"] * F.col("weight")), "cap").alias("target")
     )

@@ -239,6 +239,37 @@ def test_mix_reaches_its_targets(spark):
     assert len(got) == len(rows)
 
 
+@pytest.mark.parametrize("sizes", [
+    {"a": 50, "b": 20, None: 10}, {"a": 5, "b": 2, "c": 1, "d": 5}, {"only": 7}, {None: 7}, {"a": 0, "b": 9}, {"a": 0}, {},
+])
+def test_targets_of_sources_that_fill_up_together(spark, sizes):
+    table = spark.createDataFrame([*sizes.items()], "source string, source_size bigint")
+    got = {r.source: r.target for r in mixing.source_targets(table).collect()}
+    total = sum(sizes.values())
+    assert sum(got.values()) == pytest.approx(total) and all(0 <= got[s] <= 3 * n + 1e-9 for s, n in sizes.items())
+    if sizes == {"a": 50, "b": 20, None: 10}:
+        assert got == pytest.approx({"a": 50, "b": 20, None: 10})
+
+
+def test_token_ids_equal_the_tokenizers(spark):
+    """Random strings of the characters that decide where words part, paragraphs, and texts made to share a plain hash."""
+    from tokenizers import Tokenizer
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], token_shards.TOKENIZER)
+    rng = np.random.default_rng(11)
+    letters = list("ab1 \n\n\t\r.'<-s") + ["  ", "é", "日", "\u00a0", "\u3000", "\U0001f600"]
+    texts = ["".join(rng.choice(letters, n)) for n in rng.integers(0, 14, 100_000)]
+    texts += ["a\n\nb", "First paragraph.\n\nSecond one.\n \n  Third\t\n\n\nit's"]
+    morse = lambda a, b: "".join(a if i.bit_count() % 2 else b for i in range(2048))
+    texts += [morse("x", "y"), morse("y", "x")]
+    want = Tokenizer.from_file(path)
+    data = [t.encode() for t in texts]
+    ids, counts = token_shards.TextEncoder(path)(np.frombuffer(b"".join(data), np.uint8), np.r_[0, np.cumsum([len(d) for d in data])])
+    parts = np.split(ids, np.cumsum(counts)[:-1])
+    wrong = [t for t, p, e in zip(texts, parts, want.encode_batch(texts, add_special_tokens=False), strict=True) if p.tolist() != e.ids]
+    assert not wrong
+
+
 def test_archives_round_trip(spark):
     page = "<p>" + "x" * 1200
     rows = [(1, "http://a.example/1", page), (5, "http://a.example/5\r\nX: y", page), (3, None, page), (4, "u", "small"), (6, "u", "small"), (7, "v", None)]
