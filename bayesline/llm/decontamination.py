@@ -1,10 +1,10 @@
-"""Benchmark decontamination: word n-grams of test items find candidate
+"""Benchmark decontamination: rare word n-grams of test items find candidate
 passages, and Smith-Waterman alignment scores exact and edited copies."""
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -15,11 +15,15 @@ from bayesline.llm.common import combine, staged, words
 from bayesline.sources.tables import read_table
 
 SEED_WORDS = 3
+#: Of this many successive n-grams of an item, those are seeds that the documents have at most so many times as often as the rarest.
+STRETCH, RARE_TIMES = 8, 4
 MATCH, MISMATCH, GAP = 2, -1, -1
 #: Alignment score, as a share of the item aligned with itself, from which a passage is a copy.
 LEAK_FROM = 0.6
 #: Words of test items that tasks hold at a time; larger benchmarks take several passes.
 BLOCK_WORDS = 4_000_000
+#: Word pairs of passages and items that are aligned at once.
+ALIGN_CELLS = 1 << 20
 _FILTER = 1 << 20
 
 
@@ -49,6 +53,20 @@ class Items:
         place = place[order]
         return cls(table.column("item_id").to_numpy(), flat, edges, grams[place], item[place], place - edges[item[place]])
 
+    def rarest(self, count: np.ndarray) -> Items:
+        """The items with only their rare n-grams as seeds: in each stretch
+        those whose ``count`` is up to ``RARE_TIMES`` that of the rarest. One
+        that no document has cannot find anything and does not count. Several
+        seeds a stretch are needed because each copy of an item adds to the
+        counts of just those n-grams that its edits have spared."""
+        held = np.flatnonzero(count)
+        stretches = np.stack([self.item[held], self.place[held] // STRETCH])
+        _, stretch = np.unique(stretches, axis=1, return_inverse=True)
+        least = np.full(len(held), np.iinfo(np.int64).max)
+        np.minimum.at(least, stretch, count[held])
+        chosen = held[count[held] <= RARE_TIMES * least[stretch]]
+        return replace(self, seeds=self.seeds[chosen], item=self.item[chosen], place=self.place[chosen])
+
     def mask(self) -> np.ndarray:
         """Quick test that passes every seed and few other hashes."""
         out = np.zeros(_FILTER, bool)
@@ -93,8 +111,12 @@ def find_copies(hashes: np.ndarray, bounds: np.ndarray, items: Items, mask: np.n
     begin = at - items.place[seed]
     tries = np.unique(np.stack([text, item, (begin - bounds[text]) // slack], 1), axis=0)
     out = []
-    for k in range(0, len(tries), 512):
-        text, item, step = tries[k : k + 512].T
+    tries = tries[np.argsort(-np.diff(items.bounds)[tries[:, 1]], kind="stable")]  # the longest items first
+    k = 0
+    while k < len(tries):
+        longest = int(items.bounds[tries[k, 1] + 1] - items.bounds[tries[k, 1]])
+        k, last = k + max(1, ALIGN_CELLS // (4 * longest + 24)), k
+        text, item, step = tries[last:k].T
         length = items.bounds[item + 1] - items.bounds[item]
         slack = np.maximum(8, length // 4)
         start = np.maximum(bounds[text] + (step - 1) * slack, bounds[text])
@@ -114,16 +136,40 @@ def find_copies(hashes: np.ndarray, bounds: np.ndarray, items: Items, mask: np.n
     return out
 
 
+def count_grams(docs: DataFrame, items: Items) -> np.ndarray:
+    """How often each n-gram of ``items.seeds`` occurs in ``docs``."""
+    spark = docs.sparkSession
+    grams, place = np.unique(items.seeds, return_inverse=True)
+    shared = spark.sparkContext.broadcast((grams, items.mask()))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        grams, mask = shared.value
+        count = np.zeros(len(grams), np.int64)
+        for batch in batches:
+            for part in words(batch.column("text")) if len(grams) else ():
+                own = combine(part.hashes, SEED_WORDS)
+                own = own[mask[own % np.uint64(_FILTER)]]
+                at = np.minimum(np.searchsorted(grams, own), len(grams) - 1)
+                count += np.bincount(at[grams[at] == own], minlength=len(grams))
+        seen = np.flatnonzero(count)
+        yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(count[seen])], ["gram", "n"])
+
+    total = np.zeros(len(grams), np.int64)
+    found = docs.select("text").mapInArrow(run, "gram bigint, n bigint").groupBy("gram").agg(F.sum("n").alias("n")).toArrow()
+    total[found.column("gram").to_numpy()] = found.column("n").to_numpy()
+    return total[place]
+
+
 def leaked_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Copies of test items (``benchmark``: ``item_id, text``) in ``docs``
     (``doc_id, text``): ``doc_id, item_id, score, start, end``, the best
     passage of each pair, in bytes of UTF-8.
 
     Items are held by every task in blocks of bounded size, so texts are
-    never shuffled: one pass aligns the passages around every n-gram that a
-    text shares with an item. All n-grams of an item count, since an edit
-    breaks those around it and any of the others may be all that is left; a
-    copy without three words in a row of its item is not found. Null and empty
+    never shuffled. A first pass counts how often the documents have each
+    n-gram of the items; the rare ones of each stretch of an item are its seeds.
+    A second pass aligns the passages around every seed. A copy in which each
+    seed is broken is not found. Null and empty
     texts or items give nothing, nor do items of fewer than three words; rows
     that share an id report the better passage. Equal items all report.
     """
@@ -137,6 +183,7 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     for k in range(blocks):
         block = sized.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == k).select("item_id", "text").orderBy("item_id", "text")
         items = Items.read(block.toArrow())
+        items = items.rarest(count_grams(docs, items))
         shared = spark.sparkContext.broadcast((items, items.mask()))
 
         def run(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:

@@ -35,3 +35,15 @@ def similar_components(texts: dict[int, str | None], percent: int = 80) -> dict[
                 a, b = sorted((find(d), find(e)))
                 root[b] = a
     return {d: (len(s), find(d)) for d, s in sets.items()}
+
+
+def alignment(text: str, item: str) -> float:
+    """Best local alignment of two texts' words, as a share of the item's with itself."""
+    a, b = (WORD.findall(t.translate(LOWER)) for t in (text, item))
+    row, best = [0] * (len(b) + 1), 0
+    for x in a:
+        last, row = row, [0]
+        for j, y in enumerate(b):
+            row.append(max(0, last[j + 1] - 1, row[j] - 1, last[j] + (2 if x == y else -1)))
+        best = max(best, *row)
+    return best / (2 * len(b))

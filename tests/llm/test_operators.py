@@ -215,6 +215,29 @@ def test_benchmark_copies_with_every_fifth_word_replaced(spark):
     assert all(0.6 <= got[k, k] < 0.8 for k in items)
 
 
+def test_benchmark_copies_equal_all_alignments(spark):
+    """Copies with a random share of words replaced, left out or doubled, among texts with the same common words."""
+    rng = np.random.default_rng(6)
+    common = sentence(1, 12).split()
+    text = lambda k, n: " ".join(w if rng.random() < 0.6 else common[rng.integers(12)] for w in sentence(k, n).split())
+    items = {k: text(k, int(rng.integers(12, 50))) for k in range(20, 50)} | {99: text(99, 3000)}
+
+    def edited(item, share):
+        out = []
+        for w in item.split():
+            out += [w] if rng.random() >= share else [["new"], [], [w, w]][rng.integers(3)]
+        return " ".join(out)
+
+    rows = [(k * 10 + j, f"{text(300 + k, 25)} {edited(t, j / 10)} {text(400 + k, 25)}") for k, t in items.items() for j in range(6)]
+    bench = spark.createDataFrame([*items.items()], "item_id bigint, text string")
+    got = {(r.doc_id, r.item_id): r.score for r in decontamination.leaked_items(table(spark, rows), bench).collect()}
+    short = {k: t for k, t in items.items() if k != 99}
+    every = {(d, k): brute.alignment(t, item) for d, t in rows if d < 990 for k, item in short.items()}
+    want = {pair: score for pair, score in every.items() if score >= decontamination.LEAK_FROM}
+    assert {p: s for p, s in got.items() if p in every} == pytest.approx(want) and 60 < len(want) < len(rows)
+    assert {(990 + j, 99) for j in range(4)} <= set(got)
+
+
 def test_mix_reaches_its_targets(spark):
     rng = np.random.default_rng(4)
     share = {"a": 0.02, "b": 0.5, "c": 0.38, None: 0.1}
