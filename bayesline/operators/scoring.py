@@ -10,21 +10,27 @@ for the formula), and the results come out in one of two shapes:
 Ranking rule: scores within ``1e-9`` relative of the best remaining score
 are ties, and the lowest ``class_id`` among them ranks first.
 
-Queries are first reduced to distinct feature vectors ("signatures"): a hot
-query repeated by one client (a health probe, say) is scored once, which both
-saves work and removes the skew it would cause in any join on buckets.
+Equal feature vectors ("signatures") are scored once: a hot query repeated by
+one client (a health probe, say) costs no more than any other and causes no skew
+in a join on buckets.
 
-Two physical strategies produce identical results:
+Three physical strategies produce identical results:
 
 ``broadcast``
     When the model's sparse weights are under a size limit (checked from the
     model's own counts), the model is shipped once to every executor and
-    each task scores its share of signatures with NumPy matrix products on
+    each task scores its share of queries with NumPy matrix products on
     Arrow batches. This is the fast path for labelled models (K is the number
     of labels) and for moderate article models.
 
+``index``
+    For the best classes of larger models, such as one class per article over
+    a large corpus. Bounds from an inverted index leave only likely winners to
+    be scored; the mean and deviation of all scores come from sums over the
+    model.
+
 ``blocks``
-    For larger models, such as one class per article over a large corpus.
+    For all scores of larger models, and for very wide ones.
     Classes are dealt into blocks under the same size limit and queries into
     chunks; each task scores one chunk against one block and returns only
     what the merged result may need. Any priors and all-class output work.
@@ -36,13 +42,14 @@ import heapq
 
 import numpy as np
 import pandas as pd
-from pyspark import StorageLevel
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from bayesline.operators.bayes import NaiveBayesModel
 from bayesline.operators.features import bucket_array
+from bayesline.operators.postings import MAX_INDEX_WIDTH, Postings, build_postings
 from bayesline.session import work_path
 from bayesline.sources.store import save_table
 
@@ -56,6 +63,9 @@ _CHUNK_CELLS = 2_000_000
 # Distinct queries that a task of the block strategy gets.
 _CHUNK_QUERIES = 5_000
 
+# Up to this many classes, scoring all of them costs less than looking for the best.
+PRODUCT_CLASSES = 20_000
+
 SIG_COLS = ["sig_key", "sig_check"]
 
 
@@ -103,13 +113,19 @@ def broadcast_limit(spark) -> int:
     return int(value) if value else DEFAULT_BROADCAST_WEIGHTS
 
 
-def choose_strategy(model: NaiveBayesModel, strategy: str = "auto") -> str:
-    if strategy in ("broadcast", "blocks"):
+def choose_strategy(model: NaiveBayesModel, strategy: str = "auto", dense: bool = False) -> str:
+    """The way to score: as named, or by the size of the model. Scores of all
+    classes can only come from the first two."""
+    if strategy in ("broadcast", "blocks") or (strategy == "index" and not dense):
         return strategy
     if strategy != "auto":
         raise ValueError(f"unknown scoring strategy {strategy!r}")
     spark = model.classes.sparkSession
     size = int(model.params["n_weights"]) + int(model.params["n_classes"])
+    if not dense and model.width <= MAX_INDEX_WIDTH and (
+        size > broadcast_limit(spark) or int(model.params["n_classes"]) > PRODUCT_CLASSES
+    ):
+        return "index"
     return "broadcast" if size <= broadcast_limit(spark) else "blocks"
 
 
@@ -252,68 +268,72 @@ _SIG_FIELDS = [
     T.StructField("sig_key", T.LongType()),
     T.StructField("sig_check", T.IntegerType()),
 ]
-_TOP_SCHEMA = T.StructType(
-    _SIG_FIELDS
-    + [
-        T.StructField("rank", T.IntegerType()),
-        T.StructField("class_id", T.LongType()),
-        T.StructField("log_score", T.DoubleType()),
-        T.StructField("mean_score", T.DoubleType()),
-        T.StructField("sd_score", T.DoubleType()),
-    ]
-)
+_RESULT_FIELDS = [
+    T.StructField("rank", T.IntegerType()),
+    T.StructField("class_id", T.LongType()),
+    T.StructField("log_score", T.DoubleType()),
+    T.StructField("mean_score", T.DoubleType()),
+    T.StructField("sd_score", T.DoubleType()),
+]
 
 
 def _broadcast_scores(
-    model: NaiveBayesModel, sigs: DataFrame, k: int, dense: bool, idf_weighted: bool
+    model: NaiveBayesModel, vectors: DataFrame, id_col: str, k: int, dense: bool, idf_weighted: bool
 ) -> DataFrame:
-    spark = sigs.sparkSession
+    """Score each query where it stands. Equal queries of a batch are scored
+    once, so a query repeated by one client costs next to nothing."""
     cache_key = ("arrays", idf_weighted)
     handle = model.shipped.get(cache_key)
     if handle is None:
-        handle = spark.sparkContext.broadcast(_model_arrays(model, idf_weighted))
+        handle = vectors.sparkSession.sparkContext.broadcast(_model_arrays(model, idf_weighted))
         model.shipped[cache_key] = handle
 
     def score_batches(batches):
         m = handle.value
         n_cls = len(m["class_ids"])
-        for pdf in batches:
-            if len(pdf) == 0 or n_cls == 0:
+        for batch in batches:
+            if len(batch) == 0 or n_cls == 0:
                 continue
-            b_list = list(pdf["buckets"])
-            w_list = list(pdf["weights"])
-            keys = pdf["sig_key"].to_numpy()
-            checks = pdf["sig_check"].to_numpy()
-            for lo, hi in _chunks(b_list, n_cls):
-                s = _score_matrix(m, b_list[lo:hi], w_list[lo:hi], idf_weighted)
+            sig = batch.select(SIG_COLS).to_pandas()
+            first = ~sig.duplicated().to_numpy()
+            codes = sig.groupby(SIG_COLS, sort=False).ngroup().to_numpy()
+            lists = batch.select(["buckets", "weights"]).filter(pa.array(first)).to_pandas()
+            order = np.argsort(codes, kind="stable")
+            ids = batch.column(id_col).take(pa.array(order))
+            n_rows = np.bincount(codes)
+            ends = np.cumsum(n_rows)
+            for lo, hi in _chunks(list(lists["buckets"]), n_cls):
+                s = _score_matrix(m, list(lists["buckets"][lo:hi]), list(lists["weights"][lo:hi]), idf_weighted)
                 mean, sd = _moments(s)
-                rows = hi - lo
                 if dense:
-                    picks, _ = _rank_top(s, 1)
-                    rank = (np.arange(n_cls)[None, :] == picks[:, :1]).astype(np.int32)
-                    kk = n_cls
-                    ids = np.tile(m["class_ids"], rows)
-                    vals = s.ravel()
-                    ranks = rank.ravel()
+                    picks = np.tile(np.arange(n_cls), (hi - lo, 1))
+                    ranks = (picks == _rank_top(s, 1)[0]).astype(np.int32)
+                    best = s
                 else:
                     picks, best = _rank_top(s, k)
-                    kk = picks.shape[1]
-                    ids = m["class_ids"][picks].ravel()
-                    vals = best.ravel()
-                    ranks = np.tile(np.arange(1, kk + 1, dtype=np.int32), rows)
-                yield pd.DataFrame(
-                    {
-                        "sig_key": np.repeat(keys[lo:hi], kk),
-                        "sig_check": np.repeat(checks[lo:hi], kk),
-                        "rank": ranks,
-                        "class_id": ids,
-                        "log_score": vals,
-                        "mean_score": np.repeat(mean, kk),
-                        "sd_score": np.repeat(sd, kk),
-                    }
-                )
-
-    return sigs.mapInPandas(score_batches, _TOP_SCHEMA)
+                    ranks = np.tile(np.arange(1, picks.shape[1] + 1, dtype=np.int32), (hi - lo, 1))
+                # Back to the queries, a bounded number of result rows at a time.
+                query = np.repeat(np.arange(hi - lo), n_rows[lo:hi])
+                offset = int(ends[lo] - n_rows[lo])
+                step = max(1, _CHUNK_CELLS // picks.shape[1])
+                for at in range(0, len(query), step):
+                    part = query[at : at + step]
+                    rows = np.repeat(np.arange(offset + at, offset + at + len(part)), picks.shape[1])
+                    spread = lambda x, part=part: np.repeat(x[part], picks.shape[1])
+                    yield pa.RecordBatch.from_arrays(
+                        [
+                            ids.take(pa.array(rows)),
+                            pa.array(ranks[part].ravel()),
+                            pa.array(m["class_ids"][picks[part]].ravel()),
+                            pa.array(best[part].ravel()),
+                            pa.array(spread(mean)),
+                            pa.array(spread(sd), from_pandas=True),
+                        ],
+                        [id_col, *(f.name for f in _RESULT_FIELDS)],
+                    )
+
+    schema = T.StructType([vectors.schema[id_col], *_RESULT_FIELDS])
+    return vectors.mapInArrow(score_batches, schema)
 
 
 # --------------------------------------------------------------------------
@@ -403,6 +423,96 @@ def _block_scores(
     return top.join(stats, SIG_COLS)
 
 
+# --------------------------------------------------------------------------
+# Index strategy
+# --------------------------------------------------------------------------
+
+
+def _index_scores(model: NaiveBayesModel, sigs: DataFrame, k: int, idf_weighted: bool) -> DataFrame:
+    """The best ``k`` classes without scoring the others.
+
+    Tasks hold the best postings of every bucket and bound what any class can
+    reach with a query (:mod:`bayesline.operators.postings`). Most queries end
+    there. A class that may win but has buckets beyond the held postings gets
+    its exact score from the weights table, and a query whose bounds do not
+    settle it, such as an empty one, which all classes answer alike, is scored
+    against all classes in blocks.
+    """
+    spark = sigs.sparkSession
+    if "postings" not in model.shipped:
+        model.shipped["postings"] = spark.sparkContext.broadcast(build_postings(model))
+    handle = model.shipped["postings"]
+    idf = spark.sparkContext.broadcast(_idf_arrays(model) if idf_weighted else {})
+
+    def look_up(batches):
+        postings: Postings = handle.value
+        for batch in batches:
+            columns = batch.to_pydict()
+            out = []
+            for key, check, buckets, weights in zip(*(columns[c] for c in [*SIG_COLS, "buckets", "weights"])):
+                buckets = np.array(buckets, dtype=np.int64)
+                amounts = np.ones(len(buckets)) if weights is None else np.array(weights, dtype=np.float64)
+                if idf_weighted:
+                    m = idf.value
+                    amounts = amounts * _lookup(m["idf_buckets"], m["idf_values"], buckets, m["idf_unseen"])
+                mean, sd = postings.moments(buckets, amounts)
+                if sd is not None and sd <= ZERO_DEVIATION * max(1.0, abs(mean)):
+                    sd = None
+                found = postings.contenders(buckets, amounts, k, TIE_TOLERANCE)
+                if found is None:
+                    rows = [(None, None, None)]
+                elif all(exact for *_, exact in found):
+                    picks, best = _rank_top(np.array([[score for _, score, _ in found]]), k)
+                    rows = [(r + 1, found[i][0], score) for r, (i, score) in enumerate(zip(picks[0], best[0]))]
+                else:
+                    rows = [(None, class_id, score if exact else None) for class_id, score, exact in found]
+                out += [(key, check, *row, mean, sd) for row in rows]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(c, t) for c, t in zip(zip(*out), types)] if out else [pa.array([], t) for t in types], names
+            )
+
+    schema = T.StructType(_SIG_FIELDS + _RESULT_FIELDS)
+    names = schema.names
+    types = [pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.float64(), pa.float64(), pa.float64()]
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))  # few bytes, much work: not to be coalesced
+    found = save_table(sigs.repartition(tasks).mapInArrow(look_up, schema), work_path(spark, "contenders"))
+    top = found.where("rank is not null")
+    close = found.where("rank is null and class_id is not null")
+    if not close.isEmpty():
+        partial = close.where("log_score is null").select(*SIG_COLS, "class_id").join(sigs, SIG_COLS)
+        candidates = close.where("log_score is not null").select(*SIG_COLS, "class_id", "log_score").unionByName(
+            _exact_scores(model, partial, idf_weighted)
+        )
+        stats = close.select(*SIG_COLS, "mean_score", "sd_score").dropDuplicates(SIG_COLS)
+        top = top.unionByName(_top_from_candidates(candidates, k).join(stats, SIG_COLS))
+    unsettled = found.where("class_id is null").select(*SIG_COLS)
+    if not unsettled.isEmpty():
+        rest = _block_scores(model, sigs.join(unsettled, SIG_COLS, "left_semi"), k, False, idf_weighted)
+        top = top.unionByName(rest)
+    return top
+
+
+def _exact_scores(model: NaiveBayesModel, pairs: DataFrame, idf_weighted: bool) -> DataFrame:
+    """Scores of single classes for single queries: ``pairs`` holds both and
+    the query's buckets and weights."""
+    terms = pairs.select(*SIG_COLS, "class_id", F.posexplode("buckets").alias("at", "bucket"), "weights").withColumn(
+        "amount", F.coalesce(F.get("weights", F.col("at")), F.lit(1.0))
+    )
+    if idf_weighted:
+        unseen = F.lit(float(np.log(float(model.params["n_docs"]) + 1.0)))
+        terms = terms.join(model.idf.select("bucket", "idf"), "bucket", "left").withColumn(
+            "amount", F.col("amount") * F.coalesce("idf", unseen)
+        )
+    shared = F.col("amount") * F.log1p(F.col("weight") / F.lit(model.smoothing))
+    return (
+        terms.join(model.weights.select("class_id", "bucket", "weight"), ["class_id", "bucket"], "left")
+        .groupBy(*SIG_COLS, "class_id")
+        .agg(F.sum("amount").alias("n"), F.coalesce(F.sum(shared), F.lit(0.0)).alias("shared"))
+        .join(model.classes.select("class_id", "log_prior", "log_norm"), "class_id")
+        .select(*SIG_COLS, "class_id", (F.col("log_prior") + F.col("n") * F.col("log_norm") + F.col("shared")).alias("log_score"))
+    )
+
+
 def _top_from_candidates(candidates: DataFrame, k: int) -> DataFrame:
     """Tie-aware top-k per signature from a candidate set."""
     from pyspark.sql import Window
@@ -485,11 +595,14 @@ def score(
     ``idf_weighted`` each query count is multiplied by the model's IDF of
     its bucket (``ln(N + 1)`` for buckets unseen in training).
     """
-    keyed = with_signature(vectors).persist(StorageLevel.MEMORY_AND_DISK)
-    sigs = keyed.select(*SIG_COLS, "buckets", "weights").dropDuplicates(SIG_COLS)
-    chosen = choose_strategy(model, strategy)
+    chosen = choose_strategy(model, strategy, dense)
+    keyed = with_signature(vectors)
     if chosen == "broadcast":
-        scored = _broadcast_scores(model, sigs, k, dense, idf_weighted)
+        return _broadcast_scores(model, keyed, id_col, k, dense, idf_weighted)
+    keyed = save_table(keyed, work_path(keyed.sparkSession, "query-vectors"))
+    sigs = keyed.select(*SIG_COLS, "buckets", "weights").dropDuplicates(SIG_COLS)
+    if chosen == "index":
+        scored = _index_scores(model, sigs, k, idf_weighted)
     else:
         scored = _block_scores(model, sigs, k, dense, idf_weighted)
     return keyed.select(id_col, *SIG_COLS).join(scored, SIG_COLS).drop(*SIG_COLS)

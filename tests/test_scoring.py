@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from bayesline.functions.tokens import tokenize
 from bayesline.operators import scoring
+from bayesline.operators.postings import build_postings
 from bayesline.operators.scoring import query_vectors, score
 from bayesline.plans.articles import train_articles
 from bayesline.plans.labelled import train
@@ -36,7 +37,31 @@ def _run(spark, strategy, k):
 
 @pytest.mark.parametrize("k", [1, 3])
 def test_strategies_agree(spark, k, small_blocks):
-    assert _run(spark, "broadcast", k) == _run(spark, "blocks", k)
+    want = _run(spark, "broadcast", k)
+    assert _run(spark, "blocks", k) == want and _run(spark, "index", k) == want
+
+
+@pytest.mark.parametrize("k, idf_weighted, held", [(1, False, 2_000_000), (1, False, 0), (4, True, 0)])
+def test_index_finds_the_best_of_many_articles(spark, monkeypatch, k, idf_weighted, held):
+    """Random articles with repeated ones, and lists cut so short that exact scores and full scorings are needed too."""
+    rng = np.random.default_rng(2)
+    words = np.array([f"w{i}" for i in range(400)])
+    draw = lambda n: " ".join(words[np.minimum(rng.zipf(1.3, n), 400) - 1])
+    texts = [draw(int(n)) for n in rng.integers(1, 120, 280)]
+    articles = [(i, f"t{i}", t) for i, t in enumerate(texts + texts[:20] + [""])]
+    model = train_articles(spark.createDataFrame(articles, "class_id bigint, title string, text string"), tokenizer="whitespace", width=300)
+    queries = [draw(int(n)) for n in rng.integers(1, 9, 150)] + ["", "unknown", "w1 " * 300, draw(400), texts[0], texts[0]]
+    df = spark.createDataFrame([(i, q.split()) for i, q in enumerate(queries)], "qid bigint, tokens array<string>")
+    built = []
+    monkeypatch.setattr(scoring, "build_postings", lambda m: built.append(build_postings(m, held)) or built[0])
+
+    def best(way):
+        rows = score(model, query_vectors(df, "qid", "tokens", model), "qid", k=k, strategy=way, idf_weighted=idf_weighted).collect()
+        return {(r.qid, r.rank): (r.class_id, *(x if x is None else round(x, 8) for x in (r.log_score, r.mean_score, r.sd_score))) for r in rows}
+
+    assert best("index") == best("broadcast")
+    scored = [built[0].contenders(np.array([3, 5]), np.ones(2), 1, 1e-9), built[0].contenders(np.array([], int), np.ones(0), 1, 1e-9)]
+    assert scored[0] is None or len(scored[0]) < 30
 
 
 @pytest.fixture
