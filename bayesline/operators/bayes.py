@@ -50,6 +50,8 @@ class NaiveBayesModel:
     params: dict = field(default_factory=dict)
     # Executor-side copies (broadcasts) made for this model, reused across calls.
     shipped: dict = field(default_factory=dict, repr=False, compare=False)
+    # Cached frames that the tables above were computed from.
+    held: list[DataFrame] = field(default_factory=list, repr=False, compare=False)
 
     @property
     def width(self) -> int:
@@ -71,6 +73,8 @@ class NaiveBayesModel:
         self.weights.unpersist()
         if self.idf is not None:
             self.idf.unpersist()
+        for frame in self.held:
+            frame.unpersist()
 
 
 def _checked_non_negative(col_name: str) -> F.Column:
@@ -102,6 +106,28 @@ def fit_naive_bayes(
 
     documents: one row per training document with its ``class_id`` (every
         document counts towards ``N`` and its class, also without features).
+    Everything else is as in :func:`fit_from_counts`.
+    """
+    return fit_from_counts(
+        documents.groupBy("class_id").agg(F.count(F.lit(1)).alias("n_docs")), per_class, classes,
+        width=width, smoothing=smoothing, doc_freq=doc_freq, hash_scheme=hash_scheme, tokenizer=tokenizer,
+    )
+
+
+def fit_from_counts(
+    class_counts: DataFrame,
+    per_class: DataFrame,
+    classes: DataFrame,
+    *,
+    width: int,
+    smoothing: float = 1.0,
+    doc_freq: DataFrame | None = None,
+    hash_scheme: str = "md5",
+    tokenizer: str = "whitespace",
+) -> NaiveBayesModel:
+    """Fit from sums alone, whose size does not depend on the documents.
+
+    class_counts: ``class_id, n_docs``.
     per_class: ``class_id, bucket, raw``, the summed raw feature value of
         each class per bucket (token counts, or any non-negative values).
     classes:   ``class_id`` plus any descriptive columns (label, title, ...).
@@ -115,7 +141,6 @@ def fit_naive_bayes(
     from bayesline.operators.features import idf_table
 
     a = float(smoothing)
-    class_counts = documents.groupBy("class_id").agg(F.count(F.lit(1)).alias("n_docs"))
     totals = class_counts.agg(
         F.coalesce(F.sum("n_docs"), F.lit(0)).alias("n"),
         F.count(F.lit(1)).alias("k"),
@@ -162,7 +187,7 @@ def fit_naive_bayes(
         "n_docs": n_docs,
         "n_classes": n_classes,
     }
-    model = NaiveBayesModel(model_classes, model_weights, idf, params).persist()
+    model = NaiveBayesModel(model_classes, model_weights, idf, params, held=[summed]).persist()
     facts = model.classes.agg(
         F.min("n_docs").alias("lo"), F.max("n_docs").alias("hi")
     ).first()
@@ -187,7 +212,7 @@ def fit_from_buckets(
     from bayesline.operators.features import bucket_document_frequency, class_bucket_counts
 
     docs = docs.select("class_id", buckets_col).persist(StorageLevel.MEMORY_AND_DISK)
-    return fit_naive_bayes(
+    model = fit_naive_bayes(
         docs.select("class_id"),
         class_bucket_counts(docs, buckets_col),
         classes,
@@ -197,6 +222,8 @@ def fit_from_buckets(
         hash_scheme=hash_scheme,
         tokenizer=tokenizer,
     )
+    model.held.append(docs)
+    return model
 
 
 def dense_model(model: NaiveBayesModel) -> DataFrame:

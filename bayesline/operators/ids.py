@@ -3,20 +3,18 @@ single-partition window.
 
 The rows are range-partitioned and sorted, each row takes its position inside
 its partition, and the partitions' row counts (one small row per partition)
-give cumulative offsets. The sorted rows are persisted first, so that the
-offsets and the in-partition positions come from the same materialised
-partitions; a lost block is recomputed from the same lineage, and because the
-order keys are unique the recomputed partition is identical. With
-``checkpoint=True`` the sorted rows are instead written to the shared
-checkpoint folder, which also cuts the lineage.
+give cumulative offsets. The sorted rows are written to the shared work folder
+first, so offsets and positions always come from the same partitions and
+nothing stays in the executors' memory.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from bayesline.session import work_path
+
 _LOW_BITS = (1 << 33) - 1
 
 
@@ -24,7 +22,6 @@ def dense_positions(
     df: DataFrame,
     order_cols: list[str],
     position_col: str = "position",
-    checkpoint: bool = False,
 ) -> DataFrame:
     """Add ``position_col`` = 0-based rank of each row in ``order_cols`` order.
 
@@ -38,10 +35,9 @@ def dense_positions(
         .sortWithinPartitions(*order_cols)
         .withColumn("_row_tag", F.monotonically_increasing_id())
     )
-    if checkpoint:
-        ordered = ordered.checkpoint(eager=True)
-    else:
-        ordered = ordered.persist(StorageLevel.MEMORY_AND_DISK)
+    path = work_path(spark, "ordered-rows")
+    ordered.write.parquet(path)
+    ordered = spark.read.parquet(path)
     part = F.shiftright(F.col("_row_tag"), 33)
     counts = ordered.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_n"))
     # One row per partition: a tiny table, so a global window over it is fine.

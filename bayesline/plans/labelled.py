@@ -105,9 +105,11 @@ def _winners(model: NaiveBayesModel, queries: DataFrame, id_col: str, k: int = 1
 
 
 def stored_model(spark: SparkSession, model: NaiveBayesModel, path: str | None = None) -> NaiveBayesModel:
-    """``model`` saved under ``path`` (default: a new work folder) and loaded again."""
+    """``model`` saved under ``path`` (default: a new work folder) and loaded
+    again; what its training had cached is released."""
     path = path or work_path(spark, "labelled-model")
     store.save_model(model, path)
+    model.unpersist()
     return store.load_model(spark, path)
 
 
@@ -121,12 +123,10 @@ def train_labelled_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fit_idf_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Document frequency and IDF of every bucket over the training documents."""
-    training, _ = training_documents(_docs(spark, data_dir))
-    training = training.persist(StorageLevel.MEMORY_AND_DISK)
-    n_docs = training.count()
-    tf = term_frequencies(training, ["doc_id"], "tokens", DEFAULT.hash_scheme, DEFAULT.width)
-    return dense_idf(fit_idf(tf, n_docs), n_docs, DEFAULT.width)
+    """Document frequency and IDF of every bucket over the training documents,
+    from the table stored with the model."""
+    model = stored_model(spark, train_labelled(_docs(spark, data_dir)))
+    return dense_idf(model.idf, int(model.params["n_docs"]), model.width)
 
 
 def tfidf_table(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -71,6 +71,13 @@ def load_model(spark: SparkSession, path: str) -> NaiveBayesModel:
     return NaiveBayesModel(classes, weights, idf, params)
 
 
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder on whatever storage it lies. Only for folders that the
+    calling job has written itself."""
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(target, True)
+
+
 def save_table(df: DataFrame, path: str) -> DataFrame:
     """Write a table (replacing earlier output) and read it back."""
     df.write.mode("overwrite").parquet(path)
