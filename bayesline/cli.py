@@ -1,10 +1,9 @@
-"""Command line: score one keyword string against a stored article model.
+"""Command line: the best article for each keyword string, from a stored model.
 
-    python -m bayesline.cli MODEL_PATH "keywords ..."
+    python -m bayesline.cli MODEL_PATH "keywords ..." ["more keywords ..."]
 
-Prints every class's log score and standard score, then the line
-``label: <winning title>``. The model is loaded from its stored tables; the
-corpus is never read again.
+Prints the line ``label: <winning title>`` for each string, in their order. The
+model is loaded from its stored tables; the corpus is never read again.
 """
 
 from __future__ import annotations
@@ -13,19 +12,17 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from bayesline.plans.articles import classify_keywords_with, winner_line
+from bayesline.plans.articles import winner_lines
 from bayesline.sources.store import load_model
 
 
 def main(argv: list[str]) -> int:
-    if len(argv) != 2:
-        print("usage: python -m bayesline.cli MODEL_PATH KEYWORDS", file=sys.stderr)
+    if len(argv) < 2:
+        print("usage: python -m bayesline.cli MODEL_PATH KEYWORDS...", file=sys.stderr)
         return 2
     spark = SparkSession.builder.appName("bayesline").getOrCreate()  # the launcher names the master
-    result = classify_keywords_with(load_model(spark, argv[0]), argv[1]).persist()
-    for row in result.orderBy("class_id").collect():
-        print(f"{row.class_id}\t{row.title}\t{row.log_score}\t{row.standard_score}")
-    print(winner_line(result))
+    for line in winner_lines(load_model(spark, argv[0]), argv[1:]):
+        print(line)
     return 0
 
 

@@ -1,6 +1,6 @@
 """Feature hashing of tokens into a fixed number of buckets.
 
-Two schemes, both pure Spark SQL expressions (no UDF):
+Three schemes, all pure Spark SQL expressions (no UDF):
 
 ``md5``
     The default. The first 15 hex digits of the MD5 of the token's UTF-8
@@ -11,6 +11,10 @@ Two schemes, both pure Spark SQL expressions (no UDF):
     The 64-bit string hash of the Python 2 runtime (with hash randomisation
     off), modulo the width. Models trained by the old RDD-based MLlib
     ``HashingTF`` used it, so this scheme reproduces their feature indices.
+
+``murmur3``
+    The 32-bit MurmurHash3 of the token's UTF-8 bytes with seed 42, signed,
+    modulo the width: the feature indices of ``ml.feature.HashingTF``.
 """
 
 from __future__ import annotations
@@ -18,7 +22,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-HASH_SCHEMES = ("md5", "legacy")
+HASH_SCHEMES = ("md5", "legacy", "murmur3")
 
 # Multiplier of the Python 2 string hash.
 LEGACY_MULTIPLIER = 1000003
@@ -78,10 +82,66 @@ def legacy_bucket(token: Column, width: int) -> Column:
     return F.pmod(legacy_hash(token), F.lit(int(width))).cast("int")
 
 
+def _times(x: Column, factor: int) -> Column:
+    """Product of 32-bit numbers modulo 2^32, in halves that never overflow a long."""
+    high = (F.shiftright(x, 16) * F.lit(factor)).bitwiseAND(F.lit(0xFFFF))
+    return (x.bitwiseAND(F.lit(0xFFFF)) * F.lit(factor) + F.shiftleft(high, 16)).bitwiseAND(F.lit(0xFFFFFFFF))
+
+
+def _turned(x: Column, bits: int) -> Column:
+    """A 32-bit number rotated to the left."""
+    return F.shiftleft(x, bits).bitwiseOR(F.shiftright(x, 32 - bits)).bitwiseAND(F.lit(0xFFFFFFFF))
+
+
+def murmur3_hash(token: Column, seed: int = 42) -> Column:
+    """Signed 32-bit MurmurHash3 (x86) of a token's UTF-8 bytes.
+
+    Blocks of four bytes, read from the last to the first, are scrambled and
+    mixed into the state; a shorter last one is scrambled only. The length and
+    three rounds of shifts end it. Each step is a lambda, so its input is
+    computed once however often the formula names it.
+    """
+    raw = F.encode(token, "UTF-8")
+    once = lambda column, *steps: once(F.transform(column, steps[0]), *steps[1:]) if steps else column
+    piece = lambda c, i: F.substring(c, i, 2)
+    blocks = F.transform(
+        F.regexp_extract_all(F.hex(raw), F.lit(".{2,8}"), 0),
+        lambda c: F.struct(
+            F.conv(F.concat(piece(c, 7), piece(c, 5), piece(c, 3), piece(c, 1)), 16, 10).cast("bigint").alias("k"),
+            (F.length(c) == 8).alias("full"),
+        ),
+    )
+    scrambled = once(
+        blocks,
+        lambda b: F.struct(_times(b["k"], 0xCC9E2D51).alias("k"), b["full"].alias("full")),
+        lambda b: F.struct(_times(_turned(b["k"], 15), 0x1B873593).alias("k"), b["full"].alias("full")),
+    )
+
+    def mix(state: Column, block: Column) -> Column:
+        joined = state.bitwiseXOR(block["k"])
+        mixed = (_turned(joined, 13) * F.lit(5) + F.lit(0xE6546B64)).bitwiseAND(F.lit(0xFFFFFFFF))
+        return F.when(block["full"], mixed).otherwise(joined)
+
+    state = F.aggregate(scrambled, F.lit(seed).cast("bigint"), mix)
+    folded = lambda bits: lambda x: x.bitwiseXOR(F.shiftright(x, bits))
+    ended = once(
+        F.array(state.bitwiseXOR(F.octet_length(raw).cast("bigint"))),
+        folded(16), lambda x: _times(x, 0x85EBCA6B), folded(13), lambda x: _times(x, 0xC2B2AE35), folded(16),
+    )
+    return F.get(ended, 0).bitwiseXOR(F.lit(2**31)) - F.lit(2**31)
+
+
+def murmur3_bucket(token: Column, width: int) -> Column:
+    """Bucket of a token under the ``murmur3`` scheme, as an int."""
+    return F.pmod(murmur3_hash(token), F.lit(int(width))).cast("int")
+
+
 def bucket(token: Column, scheme: str, width: int) -> Column:
     """Bucket of a token under a named scheme."""
     if scheme == "md5":
         return md5_bucket(token, width)
     if scheme == "legacy":
         return legacy_bucket(token, width)
+    if scheme == "murmur3":
+        return murmur3_bucket(token, width)
     raise ValueError(f"unknown hash scheme {scheme!r}; expected one of {HASH_SCHEMES}")

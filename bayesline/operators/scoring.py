@@ -88,11 +88,12 @@ def query_vectors(
     no shuffle is needed to featurise queries.
     """
     p = model.params
-    return queries.select(
-        id_col,
-        F.array_sort(bucket_array(tokens_col, p["hash_scheme"], p["width"])).alias("buckets"),
-        F.lit(None).cast("array<double>").alias("weights"),
-    )
+    return bucket_vectors(queries.select(id_col, bucket_array(tokens_col, p["hash_scheme"], p["width"]).alias("buckets")), id_col)
+
+
+def bucket_vectors(hashed: DataFrame, id_col: str) -> DataFrame:
+    """:func:`query_vectors` of queries whose ``buckets`` are known."""
+    return hashed.select(id_col, F.array_sort("buckets").alias("buckets"), F.lit(None).cast("array<double>").alias("weights"))
 
 
 def with_signature(vectors: DataFrame) -> DataFrame:

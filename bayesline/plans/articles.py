@@ -10,6 +10,8 @@ too large to broadcast.
 
 from __future__ import annotations
 
+from collections import Counter
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,10 +21,10 @@ from bayesline.functions.tokens import tokenize
 from bayesline.operators.bayes import NaiveBayesModel, fit_from_buckets
 from bayesline.operators.features import bucket_array, term_frequencies
 from bayesline.operators.ids import dense_positions
-from bayesline.operators.scoring import query_vectors, score, standard_score
+from bayesline.operators.scoring import TIE_TOLERANCE, ZERO_DEVIATION, query_vectors, score, standard_score
 from bayesline.session import work_path
 from bayesline.sources import store
-from bayesline.sources.corpus import parse_corpus_lines, quarantine_corpus_lines
+from bayesline.sources.corpus import parse_corpus_lines, parse_quoted_lines, quarantine_corpus_lines
 from bayesline.sources.tables import ensure_parallel, read_table
 
 
@@ -120,6 +122,11 @@ def read_corpus_tsv(spark: SparkSession, data_dir: str) -> DataFrame:
     return parse_corpus_lines(corpus_lines(spark, data_dir), on_malformed="drop")
 
 
+def read_quoted_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Corpus lines with fields in double quotes as ``corpus_file, line_no, title, text``."""
+    return parse_quoted_lines(corpus_lines(spark, data_dir))
+
+
 def quarantine_corpus(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Corpus lines without a tab, with reason ``no_tab``, as stored under ``path``."""
     return store.save_table(quarantine_corpus_lines(corpus_lines(spark, data_dir)), path or work_path(spark, "quarantine"))
@@ -286,19 +293,33 @@ def search_self_retrieval(spark: SparkSession, data_dir: str, every: int = 20, n
 
 def classify_keywords_with(model: NaiveBayesModel, keywords: str) -> DataFrame:
     """Score one keyword string against every article: ``class_id, title,
-    log_score, standard_score, is_winner``."""
+    log_score, standard_score, is_winner``. Of the weights only those of the
+    string's buckets are read; stored ones are sorted by bucket."""
     spark = model.classes.sparkSession
-    query = spark.createDataFrame([(0, keywords)], "query_id bigint, keywords string").select(
-        "query_id", tokenize(F.col("keywords"), model.params["tokenizer"]).alias("tokens")
+    p = model.params
+    query = spark.createDataFrame([(keywords,)], "keywords string")
+    tokens = tokenize(F.col("keywords"), p["tokenizer"])
+    counts = Counter(query.select(bucket_array(tokens, p["hash_scheme"], p["width"]).alias("buckets")).first()["buckets"])
+    n_tokens = float(sum(counts.values()))
+    terms = spark.createDataFrame([*counts.items()], "bucket int, n long")
+    own = model.weights.where(F.col("bucket").isin([*counts]))
+    shared = own.join(terms, "bucket").groupBy("class_id").agg(
+        F.sum(F.col("n") * F.log1p(F.col("weight") / F.lit(model.smoothing))).alias("shared")
     )
-    vectors = query_vectors(query, "query_id", "tokens", model)
-    scores = score(model, vectors, "query_id", dense=True)
-    return scores.join(model.classes.select("class_id", F.col("label").alias("title")), "class_id").select(
-        "class_id",
-        "title",
-        "log_score",
-        standard_score().alias("standard_score"),
-        (F.col("rank") == 1).alias("is_winner"),
+    log_score = F.col("log_prior") + F.lit(n_tokens) * F.col("log_norm") + F.coalesce("shared", F.lit(0.0))
+    scores = model.classes.join(shared, "class_id", "left").select("class_id", F.col("label").alias("title"), log_score.alias("log_score"))
+    scores = store.save_table(scores, work_path(spark, "keyword-scores"))
+    facts = scores.agg(
+        F.avg("log_score").alias("mean_score"), F.stddev_pop("log_score").alias("sd_score"), F.max("log_score").alias("best")
+    ).first()
+    if facts["best"] is None:
+        return scores.select("*", F.lit(None).cast("double").alias("standard_score"), F.lit(False).alias("is_winner"))
+    tied = F.col("log_score") >= facts["best"] - TIE_TOLERANCE * abs(facts["best"])
+    winner = scores.where(tied).agg(F.min("class_id")).first()[0]
+    spread = facts["sd_score"] if facts["sd_score"] > ZERO_DEVIATION * max(1.0, abs(facts["mean_score"])) else None
+    known = scores.withColumns({"mean_score": F.lit(facts["mean_score"]), "sd_score": F.lit(spread).cast("double")})
+    return known.select(
+        "class_id", "title", "log_score", standard_score().alias("standard_score"), (F.col("class_id") == winner).alias("is_winner")
     )
 
 
@@ -308,6 +329,14 @@ def winner_line(result: DataFrame) -> str:
     return f"label: {row['title']}" if row else "label: "
 
 
+def winner_lines(model: NaiveBayesModel, keywords: list[str]) -> list[str]:
+    """The ``label: <title>`` line of each keyword string."""
+    asked = model.classes.sparkSession.createDataFrame([*enumerate(keywords)], "place int, keywords string")
+    tokens = tokenize(F.col("keywords"), model.params["tokenizer"]).alias("tokens")
+    titles = {row["place"]: row["title"] for row in search(model, asked.select("place", tokens), "place").collect()}
+    return [f"label: {titles.get(place, '')}" for place in range(len(keywords))]
+
+
 def classify_keywords(
     spark: SparkSession, data_dir: str, keywords: str = "status check", model_path: str | None = None
 ) -> DataFrame:

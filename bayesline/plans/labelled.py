@@ -184,6 +184,26 @@ def top_class_buckets(spark: SparkSession, data_dir: str, k: int = 10) -> DataFr
     )
 
 
+def export_training_vectors(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Training documents as lines for other trainers: the class id, then
+    ``index:count`` for each bucket of the ``murmur3`` scheme, counted from 1.
+    The lines go to text files under ``<path>/vectors`` and the label of each
+    class id to ``<path>/labels``. Returns ``doc_id, class_id, line``."""
+    path = path or work_path(spark, "training-vectors")
+    training, classes = training_documents(_docs(spark, data_dir))
+    counts = term_frequencies(training, ["doc_id"], "tokens", "murmur3", DEFAULT.width).groupBy("doc_id").agg(
+        F.array_sort(F.collect_list(F.struct("bucket", "tf"))).alias("counts")  # one entry a bucket at most
+    )
+    entry = lambda c: F.concat((c["bucket"] + 1).cast("string"), F.lit(":"), c["tf"].cast("string"))
+    line = F.concat_ws(" ", F.col("class_id").cast("string"), F.transform("counts", entry))
+    lines = store.save_table(
+        training.select("doc_id", "class_id").join(counts, "doc_id", "left").select("doc_id", "class_id", line.alias("line")), f"{path}/lines"
+    )
+    lines.select(F.col("line").alias("value")).write.mode("overwrite").text(f"{path}/vectors")
+    classes.write.mode("overwrite").parquet(f"{path}/labels")
+    return lines
+
+
 # ---------------------------------------------------------------- scoring
 
 
@@ -268,15 +288,18 @@ def classify_requests(spark: SparkSession, data_dir: str, path: str | None = Non
     """Every distinct keyword request labelled in one batch, stored under
     ``path`` by the date it was received."""
     path = path or work_path(spark, "request-labels")
-    model, best = _request_scores(spark, data_dir, dense=False)
-    req = read_table(spark, data_dir, "keyword_requests").groupBy("request_id").agg(
-        F.min("received_at").alias("received_at"), F.min("client_id").alias("client_id")
+    model = stored_model(spark, train_labelled(_docs(spark, data_dir)))
+    requests = read_table(spark, data_dir, "keyword_requests").groupBy("request_id").agg(
+        F.first("keywords", ignorenulls=True).alias("keywords"), F.min("received_at").alias("received_at"), F.min("client_id").alias("client_id")
+    )
+    asked = requests.select(
+        F.struct("request_id", "received_at", "client_id").alias("request"), tokenize(F.col("keywords"), DEFAULT.tokenizer).alias("tokens")
     )
-    columns = ["request_id", "received_at", "client_id", "label", "log_score"]
-    labelled = best.join(model.classes.select("class_id", "label"), "class_id").join(req, "request_id").select(*columns)
-    dated = labelled.withColumn("received_on", F.to_date("received_at"))
-    dated.write.mode("overwrite").partitionBy("received_on").parquet(path)
-    return spark.read.parquet(path).select(*columns)
+    best = _winners(model, asked, "request").join(model.classes.select("class_id", "label"), "class_id")
+    dated = best.select("request.*", "label", "log_score", F.to_date("request.received_at").alias("received_on"))
+    # A date goes to one task, or to several if it is large.
+    dated.hint("rebalance", "received_on").write.mode("overwrite").partitionBy("received_on").parquet(path)
+    return spark.read.parquet(path).drop("received_on")
 
 
 def score_documents_against_model(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,8 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bayesline.functions.tokens import tokenize
+from bayesline.operators.bayes import fit_from_buckets
+from bayesline.operators.features import bucket_array
 from bayesline.operators.ids import dense_ids_of_values
-from bayesline.operators.scoring import query_vectors, score, standard_score
+from bayesline.operators.scoring import bucket_vectors, score, standard_score
 from bayesline.plans.labelled import DEFAULT, train
 from bayesline.session import work_path
 from bayesline.sources import store
@@ -19,17 +21,18 @@ from bayesline.sources.tables import ensure_parallel, read_table
 def holdout(labelled: DataFrame) -> DataFrame:
     """Train on ``doc_id % 5 <> 0`` of ``doc_id, label, text``; score the
     rest: ``doc_id, label, predicted, log_score, standard_score``."""
-    tokens = tokenize(F.col("text"), DEFAULT.tokenizer).alias("tokens")
-    train_part = labelled.where(F.pmod("doc_id", F.lit(5)) != 0)
-    test_part = labelled.where(F.pmod("doc_id", F.lit(5)) == 0).select("doc_id", "label", tokens)
-    classes = dense_ids_of_values(train_part, "label", "class_id")
-    training = train_part.join(classes, "label").select("doc_id", "class_id", tokens)
-    model = train(training, classes)
-    best = score(model, query_vectors(test_part, "doc_id", "tokens", model), "doc_id")
-    return (
-        best.join(model.classes.select("class_id", F.col("label").alias("predicted")), "class_id")
-        .join(test_part.select("doc_id", "label"), "doc_id")
-        .select("doc_id", "label", "predicted", "log_score", standard_score().alias("standard_score"))
+    buckets = bucket_array(tokenize(F.col("text"), DEFAULT.tokenizer), DEFAULT.hash_scheme, DEFAULT.width)
+    hashed = store.save_table(labelled.select("doc_id", "label", buckets.alias("buckets")), work_path(labelled.sparkSession, "hashed"))
+    training = hashed.where(F.pmod("doc_id", F.lit(5)) != 0)
+    classes = dense_ids_of_values(training, "label", "class_id")
+    model = fit_from_buckets(
+        training.join(classes, "label").select("class_id", "buckets"), classes,
+        width=DEFAULT.width, smoothing=DEFAULT.smoothing, hash_scheme=DEFAULT.hash_scheme, tokenizer=DEFAULT.tokenizer,
+    )
+    held_out = hashed.where(F.pmod("doc_id", F.lit(5)) == 0).select(F.struct("doc_id", "label").alias("doc"), "buckets")
+    best = score(model, bucket_vectors(held_out, "doc"), "doc")
+    return best.join(model.classes.select("class_id", F.col("label").alias("predicted")), "class_id").select(
+        "doc.*", "predicted", "log_score", standard_score().alias("standard_score")
     )
 
 

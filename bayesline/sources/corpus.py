@@ -76,6 +76,25 @@ def parse_corpus_lines(lines: DataFrame, on_malformed: str = "fail") -> DataFram
     )
 
 
+#: A field in quotes that end it right before a tab or the line's end, or else all up to the next tab. The first
+#: way that fits is final, so a quoted field is never read again as a literal one.
+_FIELD = r'(?>"((?:[^"]++|"")*+)"(?=\t|\z)|([^\t]*+))'
+_QUOTED_LINE = rf"\A{_FIELD}\t{_FIELD}"
+
+
+def parse_quoted_lines(lines: DataFrame) -> DataFrame:
+    """``corpus_file, line_no, title, text`` of lines as spreadsheets export
+    them: a field in double quotes may hold tabs, and doubled quotes for single
+    ones. A field whose quotes do not end it is literal, as in
+    :func:`parse_corpus_lines`; lines of one field are skipped."""
+
+    def field(first_group: int) -> F.Column:
+        group = lambda i: F.regexp_extract("line", _QUOTED_LINE, i)  # empty where the other way fitted
+        return F.concat(F.replace(group(first_group), F.lit('""'), F.lit('"')), group(first_group + 1))
+
+    return lines.where(F.col("line").rlike(_QUOTED_LINE)).select("corpus_file", "line_no", field(1).alias("title"), field(3).alias("text"))
+
+
 def quarantine_corpus_lines(lines: DataFrame) -> DataFrame:
     """Lines that cannot be read as title and text, with reason ``no_tab``."""
     return lines.where(~_has_tab()).select(
