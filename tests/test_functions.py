@@ -63,7 +63,7 @@ def test_segment_and_bigrams(spark):
 
 
 def test_dictionary_segmenter_keeps_latin_and_digit_runs():
-    from bayesline.plans.morphemes import DictionarySegmenter
+    from bayesline.operators.dictionary import longest_match
 
-    assert DictionarySegmenter(["東京", "東京都"])("東京都庁 hello2026!") == ["東京都", "庁", "hello", "2026", "!"]
-    assert DictionarySegmenter([])("東京 ok") == ["東", "京", "ok"]
+    assert longest_match("東京都庁 hello2026!", ["東京", "東京都"]) == ["東京都", "庁", "hello", "2026", "!"]
+    assert longest_match("東京 ok", []) == ["東", "京", "ok"]
