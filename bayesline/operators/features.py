@@ -67,18 +67,6 @@ def dense_idf(idf: DataFrame, n_docs: int, width: int) -> DataFrame:
     )
 
 
-def tfidf(tf: DataFrame, idf: DataFrame) -> DataFrame:
-    """``tf`` rows with ``weight = tf * idf`` (no length normalisation).
-
-    The IDF table has at most one row per bucket, so Spark broadcasts it
-    when its measured size is under the broadcast threshold and shuffles
-    otherwise.
-    """
-    return tf.join(idf.select("bucket", "idf"), "bucket", "inner").withColumn(
-        "weight", F.col("tf") * F.col("idf")
-    )
-
-
 def bucket_array(tokens: Column | str, scheme: str = "md5", width: int = 1000) -> Column:
     """The bucket of every token of a token array, in order (repeats kept)."""
     toks = F.col(tokens) if isinstance(tokens, str) else tokens

@@ -14,7 +14,6 @@ from bayesline.operators.scoring import bucket_vectors, score, standard_score
 from bayesline.plans.labelled import DEFAULT, train
 from bayesline.session import work_path
 from bayesline.sources import store
-from bayesline.sources.labelled import current_labels
 from bayesline.sources.tables import ensure_parallel, read_table
 
 
@@ -83,7 +82,3 @@ def language_model(spark: SparkSession, data_dir: str):
         "doc_id", "class_id", tokenize(F.col("text"), DEFAULT.tokenizer).alias("tokens")
     )
     return train(training, classes)
-
-
-def current_labelled(spark: SparkSession, data_dir: str) -> DataFrame:
-    return current_labels(read_table(spark, data_dir, "labelled_docs"))
