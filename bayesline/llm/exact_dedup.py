@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -11,7 +12,11 @@ from bayesline.llm.common import staged
 from bayesline.sources.tables import read_table
 
 #: Distinct keys that a bucket holds before it is split.
-BUCKET_KEYS = 200_000
+BUCKET_KEYS = 4_000
+#: Buckets of a very large index hold more, so that its directory stays small enough to send to every task.
+MOST_BUCKETS = 1 << 17
+#: Parts of the input in which copies are folded before they go to their bucket.
+SHARES = 64
 
 
 def slot(key: str | Column, depth: int) -> Column:
@@ -28,7 +33,9 @@ def build_directory(keys: DataFrame, capacity: int = BUCKET_KEYS) -> tuple[DataF
     the first ``local_depth`` bits of its keys and several slots may point at
     one bucket. Keys are distinct, so splitting ends.
     """
-    depth = max(0, math.ceil(math.log2(max(1, keys.count()) / capacity)))
+    n = max(1, keys.count())
+    capacity = max(capacity, n // MOST_BUCKETS)
+    depth = max(0, math.ceil(math.log2(n / capacity)))
     closed, left = None, keys
     while True:
         loads = staged(left.groupBy(slot("key", depth).alias("prefix")).count(), "bucket-loads")
@@ -47,48 +54,53 @@ def build_directory(keys: DataFrame, capacity: int = BUCKET_KEYS) -> tuple[DataF
     return staged(directory, "bucket-directory"), depth
 
 
-def build_index(docs: DataFrame, capacity: int = BUCKET_KEYS) -> DataFrame:
-    """The index: one row per distinct text of ``docs`` (``doc_id, text``):
-    ``bucket, key, chain, text_sha256, keep_id, group_size``.
+def with_bucket(rows: DataFrame, directory: DataFrame, depth: int) -> DataFrame:
+    """``rows`` with the ``bucket`` that the directory gives for their ``key``."""
+    return rows.withColumn("slot", slot("key", depth)).join(directory.select("slot", "bucket"), "slot").drop("slot")
 
-    Texts are grouped by their hash key and then byte by byte, after copies
-    have been folded together where they are read. Each bucket goes to one
-    owner task, which chains the different texts of a key and writes them in
-    key order, so a lookup opens only the files of its key range.
+
+def build_index(texts: DataFrame, directory: DataFrame, depth: int) -> DataFrame:
+    """The index: one row per distinct text of ``texts`` (``doc_id, text,
+    key``): ``bucket, key, chain, text_sha256, keep_id, group_size``.
+
+    Copies are first folded within each of :data:`SHARES` parts of the input,
+    so that a text which fills a third of the corpus reaches its bucket as a
+    few rows. Each bucket has one owner task. It compares the bytes of the
+    texts that share a key, settles which row stays, and chains the different
+    texts of a key. Buckets are key ranges, written in key order.
     """
-    text = F.coalesce("text", F.lit(""))
-    entries = staged(
-        docs.select("doc_id", text.alias("text"), F.xxhash64(text).alias("key"))
-        .groupBy("key", "text")
+    folded = (
+        texts.withColumn("share", F.spark_partition_id() % SHARES)
+        .groupBy("share", "key", "text")
         .agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
-        .select("key", F.sha2("text", 256).alias("text_sha256"), "keep_id", "group_size"),
-        "text-entries",
     )
-    directory, depth = build_directory(entries.select("key").distinct(), capacity)
-    chain = Window.partitionBy("bucket", "key").orderBy("text_sha256")
     owned = (
-        entries.withColumn("slot", slot("key", depth))
-        .join(directory.select("slot", "bucket"), "slot")
+        with_bucket(folded, directory, depth)
         .repartition("bucket")
-        .withColumn("chain", F.row_number().over(chain))
-        .sortWithinPartitions("bucket", "key", "chain")
+        .groupBy("bucket", "key", "text")
+        .agg(F.max("keep_id").alias("keep_id"), F.sum("group_size").alias("group_size"))
+        .select("bucket", "key", F.sha2("text", 256).alias("text_sha256"), "keep_id", "group_size")
     )
-    return staged(owned.select("bucket", "key", "chain", "text_sha256", "keep_id", "group_size"), "text-index")
+    chain = Window.partitionBy("bucket", "key").orderBy("text_sha256")
+    return staged(owned.withColumn("chain", F.row_number().over(chain)), "text-index")
 
 
-def find_copies(docs: DataFrame, capacity: int = BUCKET_KEYS) -> DataFrame:
+def find_copies(docs: DataFrame, capacity: int = BUCKET_KEYS, key: Callable[[Column], Column] = F.xxhash64) -> DataFrame:
     """One row per row of ``docs``: ``doc_id, keep_id, group_size, kept,
     text_sha256``. Of equal texts the row with the largest ``doc_id`` stays.
 
     A null text equals an empty one. Rows without a ``doc_id`` lose to any
     other and have ``kept`` null when all copies lack one; rows that repeat
     the largest ``doc_id`` of a text all count as kept. Other columns are
-    ignored.
+    ignored. ``key`` gives the 64-bit integer by which texts are dealt to
+    buckets; different texts may share one.
     """
-    index = build_index(docs, capacity).select("key", "text_sha256", "keep_id", "group_size")
     text = F.coalesce("text", F.lit(""))
-    probes = docs.select("doc_id", F.xxhash64(text).alias("key"), F.sha2(text, 256).alias("text_sha256"))
-    return probes.join(index, ["key", "text_sha256"]).select(
+    texts = docs.select("doc_id", text.alias("text"), key(text).alias("key"))
+    directory, depth = build_directory(staged(texts.select("key").distinct(), "text-keys"), capacity)
+    index = build_index(texts, directory, depth).drop("chain")
+    probes = with_bucket(texts.select("doc_id", "key", F.sha2("text", 256).alias("text_sha256")), directory, depth)
+    return probes.join(index, ["bucket", "key", "text_sha256"]).select(
         "doc_id", "keep_id", "group_size",
         F.coalesce(F.col("doc_id") == F.col("keep_id"), F.when(F.col("keep_id").isNotNull(), False)).alias("kept"),
         "text_sha256",

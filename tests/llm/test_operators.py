@@ -57,6 +57,14 @@ def test_groups_are_opened_in_blocks(spark, texts, monkeypatch):
     assert got == {d: c for d, (_, c) in brute.similar_components(dict(texts)).items()}
 
 
+def test_copies_are_told_apart_by_bytes_where_keys_collide(spark):
+    rows = [(i, ["same", "size", "texts", "", None][i % 5]) for i in range(40)]
+    by_length = lambda text: F.shiftleft(F.char_length(text).cast("long"), 60)
+    got = exact_dedup.find_copies(table(spark, rows), capacity=1, key=by_length).collect()
+    want = {text: max(i for i, t in rows if (t or "") == text) for text in ("same", "size", "texts", "")}
+    assert {r.doc_id: (r.keep_id, r.group_size) for r in got} == {i: (want[t or ""], 8 if t else 16) for i, t in rows}
+
+
 def test_exact_copies(spark, texts):
     got = exact_dedup.find_copies(table(spark, texts), capacity=4).collect()
     groups = {}
