@@ -367,7 +367,7 @@ def _block_scores(
 ) -> DataFrame:
     """Score against a model of any size.
 
-    Classes are dealt into blocks of bounded weight and distinct queries into
+    Classes are dealt into two or more blocks of bounded weight and distinct queries into
     chunks; a task scores one chunk against one block. It returns every class
     for ``dense``, else only those that may be among the best ``k`` overall,
     and the count, mean and squared deviation of the scores. These are merged
@@ -375,7 +375,7 @@ def _block_scores(
     """
     spark = sigs.sparkSession
     size = int(model.params["n_weights"]) + int(model.params["n_classes"])
-    n_blocks = max(1, -(-size // broadcast_limit(spark)))
+    n_blocks = max(2, -(-size // broadcast_limit(spark)))
     n_chunks = max(1, -(-sigs.count() // _CHUNK_QUERIES))
     block = F.pmod(F.xxhash64("class_id"), F.lit(n_blocks)).cast("int").alias("block")
     every = lambda n, name: F.explode(F.sequence(F.lit(0), F.lit(n - 1))).alias(name)

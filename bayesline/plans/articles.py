@@ -223,6 +223,32 @@ def search_articles(spark: SparkSession, data_dir: str, tokenizer: str = "segmen
     return found.select("request_id", "class_id", "title", "log_score", "standard_score")
 
 
+def shuffle_scoring_parity(spark: SparkSession, data_dir: str, tolerance: float = 1e-6) -> DataFrame:
+    """Best article of each request, found once with the whole model in every
+    task and once with its classes dealt to different tasks, and whether both
+    agree. A cluster picks one of the two by model size, so answers must not
+    depend on it."""
+    model, _ = article_model(spark, data_dir)
+    vectors = query_vectors(requests(spark, data_dir), "request_id", "tokens", model)
+
+    def found(strategy: str, name: str) -> DataFrame:
+        return score(model, vectors, "request_id", strategy=strategy).select(
+            "request_id", F.col("class_id").alias(f"{name}_class_id"), F.col("log_score").alias(f"{name}_log_score"),
+            standard_score().alias(f"{name}_standard_score"),
+        )
+
+    def agree(field: str) -> F.Column:
+        a, b = F.col(f"broadcast_{field}"), F.col(f"shuffle_{field}")
+        near = F.abs(a - b) <= F.lit(tolerance) * F.greatest(F.abs(a), F.abs(b))
+        return a.eqNullSafe(b) | F.coalesce(near, F.lit(False))
+
+    fields = ["class_id", "log_score", "standard_score"]
+    same = F.col("broadcast_class_id").eqNullSafe(F.col("shuffle_class_id")) & agree("log_score") & agree("standard_score")
+    return found("broadcast", "broadcast").join(found("blocks", "shuffle"), "request_id").select(
+        "request_id", *(f"{way}_{field}" for field in fields for way in ("broadcast", "shuffle")), same.alias("same")
+    )
+
+
 def search_articles_bigram(spark: SparkSession, data_dir: str) -> DataFrame:
     return search_articles(spark, data_dir, tokenizer="bigram")
 

@@ -10,6 +10,7 @@ training documents; queries are scored with raw term counts (no IDF).
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -22,7 +23,7 @@ from bayesline.operators.ids import dense_ids_of_values
 from bayesline.operators.scoring import posterior, query_vectors, score, standard_score
 from bayesline.session import work_path
 from bayesline.sources import store
-from bayesline.sources.labelled import current_labels, latest_texts, unlabelled_documents
+from bayesline.sources.labelled import current_labels, current_rows, latest_texts, unlabelled_documents
 from bayesline.sources.tables import ensure_parallel, read_table
 
 
@@ -328,7 +329,12 @@ def score_documents_against_model(spark: SparkSession, data_dir: str) -> DataFra
 def holdout_predictions(docs: DataFrame, settings: LabelledSettings = DEFAULT) -> DataFrame:
     """Train on ``doc_id % 5 <> 0``, predict ``doc_id % 5 = 0``:
     ``doc_id, label, predicted``."""
-    current = current_labels(docs)
+    return predict_held_out(current_labels(docs), settings)
+
+
+def predict_held_out(current: DataFrame, settings: LabelledSettings = DEFAULT) -> DataFrame:
+    """:func:`holdout_predictions` of documents with one row each (``doc_id,
+    label, text``). Without any training documents ``predicted`` is null."""
     train_part = current.where(F.pmod("doc_id", F.lit(5)) != 0)
     test_part = current.where(F.pmod("doc_id", F.lit(5)) == 0)
     classes = dense_ids_of_values(train_part, "label", "class_id")
@@ -341,7 +347,7 @@ def holdout_predictions(docs: DataFrame, settings: LabelledSettings = DEFAULT) -
     )
     best = _winners(model, queries, "doc_id")
     labels = model.classes.select("class_id", F.col("label").alias("predicted"))
-    return best.join(labels, "class_id").join(queries.select("doc_id", "label"), "doc_id").select(
+    return queries.select("doc_id", "label").join(best.join(labels, "class_id"), "doc_id", "left").select(
         "doc_id", "label", "predicted"
     )
 
@@ -387,6 +393,25 @@ def tune_feature_width(
     return out
 
 
+def holdout_by_width_and_tokenizer(
+    spark: SparkSession,
+    data_dir: str,
+    lang: str = "ja",
+    widths: tuple[int, ...] = (1000, 16384, 1048576),
+    tokenizers: tuple[str, ...] = ("whitespace", "segment", "bigram"),
+) -> DataFrame:
+    """Held-out accuracy on the documents of one language for each feature
+    width and tokenizer, to choose both."""
+    current = current_rows(_docs(spark, data_dir)).where(F.col("lang") == lang)
+    current = store.save_table(current, work_path(spark, "current-documents"))
+    results = [
+        _accuracy(predict_held_out(current, LabelledSettings(tokenizer=tokenizer, width=width)))
+        .select(F.lit(width).alias("width"), F.lit(tokenizer).alias("tokenizer"), "*")
+        for width in widths for tokenizer in tokenizers
+    ]
+    return reduce(DataFrame.unionByName, results)
+
+
 # ---------------------------------------------------------------- corpus statistics
 
 

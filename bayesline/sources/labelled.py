@@ -40,6 +40,15 @@ def current_labels(docs: DataFrame) -> DataFrame:
     )
 
 
+def current_rows(docs: DataFrame) -> DataFrame:
+    """``doc_id, label, text, lang`` of the row that gives each document its
+    current label: the latest, ties to the smallest label, text and language,
+    nulls first."""
+    labelled = docs.where(F.col("label").isNotNull() & F.col("labelled_at").isNotNull())
+    newest_first = F.struct((-F.unix_micros("labelled_at")).alias("age"), "label", "text", "lang")
+    return labelled.groupBy("doc_id").agg(F.min(newest_first).alias("row")).select("doc_id", "row.label", "row.text", "row.lang")
+
+
 def latest_texts(docs: DataFrame) -> DataFrame:
     """One row per distinct ``doc_id`` with the text of its latest row.
 
