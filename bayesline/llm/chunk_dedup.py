@@ -20,6 +20,8 @@ HASHED = 16
 REACH = 16
 #: Shorter repeats are left alone.
 LEAST_REPEAT = 96
+#: A chunk is common from one in so many of all chunks on, so there are no more common ones than this.
+COMMON_CHUNKS = 20_000
 
 
 def rolling_hash(data: np.ndarray) -> np.ndarray:
@@ -90,11 +92,15 @@ def repeated_passages(docs: DataFrame, least: int = LEAST_REPEAT) -> DataFrame:
     document and are not compared with each other.
     """
     cut = staged(chunks(docs.where(F.col("doc_id").isNotNull())), "chunks")
-    first = (
-        cut.groupBy("digest").agg(F.min("doc_id").alias("first_doc_id"), F.max("doc_id").alias("last"))
-        .where("first_doc_id < last").drop("last")
+    first = staged(
+        cut.groupBy("digest").agg(F.min("doc_id").alias("first_doc_id"), F.max("doc_id").alias("last"), F.count("*").alias("n"))
+        .where("first_doc_id < last").drop("last"), "repeated-chunks",
     )
-    repeats = cut.join(first, "digest").where("doc_id > first_doc_id").drop("digest")
+    # Common chunks are looked up where they lie; a shuffle would bring all copies of one to one task.
+    is_common = F.col("n") > cut.count() / COMMON_CHUNKS
+    common = F.broadcast(first.where(is_common).drop("n"))
+    rare = cut.join(common, "digest", "left_anti").join(first.where(~is_common).drop("n"), "digest")
+    repeats = rare.unionByName(cut.join(common, "digest")).where("doc_id > first_doc_id").drop("digest")
     order = Window.partitionBy("doc_id").orderBy("start", "end")
     apart = F.coalesce(F.col("start") > F.lag("end").over(order), F.lit(True))
     runs = repeats.withColumn("fresh", apart.cast("int")).withColumn("run", F.sum("fresh").over(order))
