@@ -22,6 +22,12 @@ FORMATS = {
 CANDIDATE = r"[A-Za-z0-9+/_=-]{16,}"
 #: Mean log-likelihood ratio per character from which a candidate counts as random.
 RANDOM_FROM = 0.0
+#: Ordinary strings to learn from: long words, names of words joined by marks, and rules of one mark.
+ORDINARY = r"\b(?:[A-Za-z][a-z]{11,}|[A-Z]{12,}|[A-Za-z]{2,20}(?:[_/-][A-Za-z]{2,20}){1,6}[0-9]{0,4})\b|-{12,}|={12,}|_{12,}"
+#: Random strings have at least so many different characters.
+LEAST_DIFFERENT = 8
+#: Parts into which a text is divided to find the known secrets near a place.
+PARTS = 512
 _ASCII = 128
 _BLOCK = 256
 
@@ -82,14 +88,15 @@ def with_known_formats(docs: DataFrame) -> DataFrame:
 
 def labelled_strings(docs: DataFrame) -> DataFrame:
     """Samples to train on, from the documents themselves (``value, secret``):
-    values that a known format gives away, and words of 12 letters or more."""
+    values that a known format gives away, and :data:`ORDINARY` strings of 12
+    characters or more."""
     text = F.coalesce("text", F.lit(""))
     known = F.flatten(F.array(*(F.regexp_extract_all(text, F.lit(p), F.lit(g)) for p, g, _ in FORMATS.values())))
-    ordinary = F.regexp_extract_all(text, F.lit(r"\b(?:[A-Za-z][a-z]{11,}|[A-Z]{12,})\b"), F.lit(0))
+    ordinary = F.regexp_extract_all(text, F.lit(ORDINARY), F.lit(0))
     least = min(n for *_, n in FORMATS.values())
     return docs.select(F.explode(F.concat(
         F.transform(F.filter(known, lambda v: F.char_length(v) >= least), lambda v: F.struct(v.alias("value"), F.lit(True).alias("secret"))),
-        F.transform(ordinary, lambda v: F.struct(v.alias("value"), F.lit(False).alias("secret"))),
+        F.transform(F.filter(ordinary, lambda v: F.char_length(v) >= least), lambda v: F.struct(v.alias("value"), F.lit(False).alias("secret"))),
     )).alias("s")).select("s.*")
 
 
@@ -125,6 +132,26 @@ def randomness(value: Column, ratios: list[float]) -> Column:
     return total / (F.char_length(value) - 1)
 
 
+def apart_from(matches: Column, known: Column, length: Column) -> Column:
+    """Those ``matches`` that overlap none of the ``known`` spans of a text of
+    ``length`` characters. Each is compared only with the known spans in its
+    own parts of the text, so many secrets in one text cost little more."""
+    part = lambda place, width: F.floor(place / width).cast("int")
+
+    def check(spans: Column, width: Column) -> Column:
+        parts = F.transform(F.sequence(F.lit(0), F.lit(PARTS)), lambda p: F.filter(
+            spans, lambda k: (k["start"] < (p + 1) * width) & (k["end"] > p * width)
+        ))
+        return let(parts, lambda near: F.filter(matches, lambda m: ~F.exists(
+            F.flatten(F.slice(near, part(m["start"], width) + 1, part(m["end"] - 1, width) - part(m["start"], width) + 1)),
+            lambda k: (k["start"] < m["end"]) & (m["start"] < k["end"]),
+        )))
+
+    width = F.ceil((length + 1) / PARTS).cast("long")
+    near_known = let(width, lambda w: let(known, lambda spans: check(spans, w)))
+    return F.when((F.size(matches) > 0) & (F.size(known) > 0), near_known).otherwise(matches)
+
+
 def find_secrets(docs: DataFrame, ratios: list[float], random_from: float = RANDOM_FROM) -> DataFrame:
     """``docs`` plus ``secrets``, an array of ``start, order, end, kind,
     value`` sorted by start, then kind.
@@ -139,14 +166,15 @@ def find_secrets(docs: DataFrame, ratios: list[float], random_from: float = RAND
         F.lit(name).alias("kind"), m["value"].alias("value"),
     ))
     known = F.concat(*(tagged(kind, F.col(f"__{kind}")) for kind in FORMATS))
-    fresh = lambda m: ~F.exists("__known", lambda k: (k["start"] < m["end"]) & (m["start"] < k["end"]))
+    varied = lambda value: F.size(F.array_distinct(F.split(value, ""))) >= LEAST_DIFFERENT
     unusual = F.filter(
         find_all(F.coalesce("text", F.lit("")), CANDIDATE),
-        lambda m: (randomness(m["value"], ratios) >= random_from) & fresh(m),
+        lambda m: varied(m["value"]) & (randomness(m["value"], ratios) >= random_from),
     )
     rows = docs.drop("secrets").select(F.struct("*").alias("__row"), "text")
-    found = with_known_formats(rows).withColumn("__known", known)
-    return found.select("__row.*", F.array_sort(F.concat("__known", tagged("random", unusual))).alias("secrets"))
+    found = with_known_formats(rows).withColumns({"__known": known, "__unusual": unusual})
+    added = apart_from(F.col("__unusual"), F.col("__known"), F.char_length("text"))
+    return found.select("__row.*", F.array_sort(F.concat("__known", tagged("random", added))).alias("secrets"))
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -137,6 +137,20 @@ def test_known_secrets_equal_regular_expressions(spark):
     assert [x.value for x in got[6]] == ["Zk8vQ2xW9pLr4TnB7yHc3M"]
 
 
+def test_added_secrets_stay_clear_of_known_ones(spark):
+    # Keys made up for this test: every second one is given away by a known format.
+    rng, letters = np.random.default_rng(3), [*"ABCDEFGHJKLMNPQRSTUVWXYZabcdefghijkmnopqrstuvwxyz23456789"]
+    keys = ["".join(rng.choice(letters, 24)) for _ in range(8000)]
+    text = " ".join(("secret=" if i % 2 else "") + key for i, key in enumerate(keys)) + " " + "-" * 40 + " some_long_function_name"
+    docs = table(spark, [(1, text), (2, "nothing " * 9), (3, "understandable configuration_of_services " * 50)])
+    got = {r.doc_id: r.secrets for r in secrets.find_secrets(docs, secrets.train_models(secrets.labelled_strings(docs))).collect()}
+    assert not got[2] and not got[3]
+    assert {x.value for x in got[1] if x.kind == "assign"} == set(keys[1::2])
+    added = [x for x in got[1] if x.kind == "random"]
+    assert {x.value for x in added} <= set(keys[::2]) and len(added) >= 0.95 * 4000
+    assert all(text[x.start : x.end] == x.value for x in added)
+
+
 def test_repeated_line_windows(spark):
     rows = [(1, "a\nb\nc\nd"), (2, "x\nb\nc\nd\ny"), (3, "a\nb\nc\nd"), (4, "b\nc"), (5, None), (6, "q\nr\ns\nq\nr\ns\nq"), (7, "\n\n\n\n")]
     got = {r.doc_id: (r.text, r.removed) for r in line_dedup.remove_repeated_lines(table(spark, rows)).collect()}
