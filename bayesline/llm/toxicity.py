@@ -21,6 +21,8 @@ from bayesline.sources.tables import read_table
 
 #: Documents to learn from at most; of more, those whose ids hash lowest are taken.
 TRAINING_ROWS = 12_000
+#: Longer texts (bytes) teach nothing, so that the sample fits on one machine; they are scored as any other.
+TRAINING_BYTES = 20_000
 TOXIC_FROM = 0.7
 #: Bytes of a word that stand for its stem.
 STEM_BYTES = 4
@@ -173,11 +175,13 @@ def word_buckets(column: pa.Array, buckets: int) -> Iterator[tuple[int, int, np.
 
 
 def sample(docs: DataFrame, labels: DataFrame, usable: Column, rows: int) -> DataFrame:
-    """At most ``rows`` labelled texts (``text, toxic, lang``), chosen by a hash of the id."""
+    """At most ``rows`` labelled texts (``text, toxic, lang``) of up to
+    :data:`TRAINING_BYTES`, chosen by a hash of the id."""
     known = labels.where(F.col("toxic").isNotNull() & usable).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     known = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows)
     lang = F.col("lang") if "lang" in docs.columns else F.lit(None).cast("string")
-    return docs.select("doc_id", "text", lang.alias("lang")).join(F.broadcast(known), "doc_id").select("text", "toxic", "lang")
+    short = docs.where(F.coalesce(F.octet_length("text"), F.lit(0)) <= TRAINING_BYTES)
+    return short.select("doc_id", "text", lang.alias("lang")).join(F.broadcast(known), "doc_id").select("text", "toxic", "lang")
 
 
 def fit(
