@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from bayesline.functions.tokens import tokenize
 from bayesline.operators import scoring
+from bayesline.operators.bayes import NaiveBayesModel
 from bayesline.operators.postings import build_postings
 from bayesline.operators.scoring import query_vectors, score
 from bayesline.plans.articles import train_articles
@@ -102,3 +103,11 @@ def test_identical_articles_lower_id_wins(spark):
     assert winners[3] == 0  # empty query: uniform priors, all scores equal
     sds = {qid: sd for qid, _, _, _, sd in rows}
     assert sds[3] is None
+
+
+def test_large_models_stay_off_the_driver(spark):
+    sizes = {"n_weights": 4_000_000, "n_classes": 11_000, "width": 1000}
+    model = NaiveBayesModel(spark.range(1), spark.range(1), None, sizes)
+    assert scoring.choose_strategy(model) == "blocks"
+    model.params.update(n_weights=40_000_000, n_classes=110_000)
+    assert scoring.choose_strategy(model) == "blocks"
