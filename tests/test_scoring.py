@@ -111,3 +111,21 @@ def test_large_models_stay_off_the_driver(spark):
     assert scoring.choose_strategy(model) == "blocks"
     model.params.update(n_weights=40_000_000, n_classes=110_000)
     assert scoring.choose_strategy(model) == "blocks"
+
+
+def test_posteriors_need_no_shuffle_of_scores(spark, small_blocks):
+    docs = spark.createDataFrame([(0, ["a", "b"]), (1, ["b", "b"]), (2, ["c"])], "class_id bigint, tokens array<string>")
+    model = train(docs, spark.createDataFrame([(i, f"c{i}") for i in range(3)], "class_id bigint, label string"))
+    queries = spark.createDataFrame([(0, ["a"]), (1, []), (2, ["b", "c"] * 400)], "qid bigint, tokens array<string>")
+    vectors = query_vectors(queries, "qid", "tokens", model)
+    for way in ("broadcast", "blocks"):
+        scores = score(model, vectors, "qid", dense=True, strategy=way)
+        found = scores.select("qid", "log_score", scoring.posterior().alias("p"))
+        if way == "broadcast":
+            plan = found._jdf.queryExecution().executedPlan().toString()
+            assert "Window" not in plan and "Exchange" not in plan
+        rows = found.collect()
+        for qid in range(3):
+            own = [r for r in rows if r.qid == qid]
+            likely = np.exp([r.log_score - max(x.log_score for x in own) for r in own])
+            assert [r.p for r in own] == pytest.approx(list(likely / likely.sum()))
