@@ -12,6 +12,7 @@ from bayesline.operators.postings import build_postings
 from bayesline.operators.scoring import query_vectors, score
 from bayesline.plans.articles import train_articles
 from bayesline.plans.labelled import train
+from bayesline.streaming.requests import answer_requests
 
 ARTICLES = [
     (0, "alpha", "東京都の天気は晴れ。東京タワー"),
@@ -129,3 +130,11 @@ def test_posteriors_need_no_shuffle_of_scores(spark, small_blocks):
             own = [r for r in rows if r.qid == qid]
             likely = np.exp([r.log_score - max(x.log_score for x in own) for r in own])
             assert [r.p for r in own] == pytest.approx(list(likely / likely.sum()))
+
+
+def test_stream_batches_are_answered_by_a_large_model(spark, small_blocks):
+    model = train_articles(spark.createDataFrame(ARTICLES, "class_id bigint, title string, text string"))
+    assert scoring.choose_strategy(model) == "blocks"
+    asked = spark.createDataFrame([(1, "osaka"), (2, "snow 札幌"), (3, None)], "request_id long, keywords string")  # made up
+    answers = answer_requests(model, asked.withColumn("received_at", F.current_timestamp())).collect()
+    assert {r.request_id: r.answer for r in answers} == {1: "label: beta", 2: "label: delta", 3: "label: alpha"}
