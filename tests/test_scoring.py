@@ -138,3 +138,24 @@ def test_stream_batches_are_answered_by_a_large_model(spark, small_blocks):
     asked = spark.createDataFrame([(1, "osaka"), (2, "snow 札幌"), (3, None)], "request_id long, keywords string")  # made up
     answers = answer_requests(model, asked.withColumn("received_at", F.current_timestamp())).collect()
     assert {r.request_id: r.answer for r in answers} == {1: "label: beta", 2: "label: delta", 3: "label: alpha"}
+
+
+@pytest.mark.parametrize("k, idf_weighted", [(1, False), (3, True)])
+def test_classes_ruled_out_in_whole_steps_cannot_win(k, idf_weighted):
+    rng = np.random.default_rng(5)
+    weights = (rng.random((60, 90)) < 0.4) * rng.gamma(2, 1, (60, 90))
+    weights[:, 70:] = weights[:, :20]  # equal classes
+    bucket, cls = np.nonzero(weights)
+    model = {
+        "class_ids": np.arange(90) * 3, "prior": np.full(90, -4.5), "norm": -np.log(60 + weights.sum(axis=0)), "bucket_ids": np.arange(60) * 2,
+        "indptr": np.r_[0, np.cumsum((weights > 0).sum(axis=1))], "cls_idx": cls.astype(np.int32), "lw": np.log1p(weights[bucket, cls]),
+        "idf_buckets": np.arange(60) * 2, "idf_values": rng.random(60), "idf_unseen": 4.5,
+    }
+    coarse = scoring._coarse_model(model, idf_weighted)
+    for n_tokens in (0, 1, 7, 32):
+        queries = rng.integers(0, 125, (40, n_tokens))
+        row, col, best, mean, spread = scoring._best_of_short(model, coarse, queries, k, idf_weighted)
+        every = scoring._score_matrix(model, list(queries), [None] * 40, idf_weighted)
+        assert [*zip(row, col, strict=True)] == [*zip(*scoring._near_best(every, k), strict=True)] and len(row) < 40 * 10
+        assert best == pytest.approx(every[row, col], rel=1e-12) and mean == pytest.approx(every.mean(axis=1), rel=1e-12)
+        assert spread == pytest.approx(90 * every.var(axis=1), rel=1e-8, abs=1e-18)
