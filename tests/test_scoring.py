@@ -159,3 +159,11 @@ def test_classes_ruled_out_in_whole_steps_cannot_win(k, idf_weighted):
         assert [*zip(row, col, strict=True)] == [*zip(*scoring._near_best(every, k), strict=True)] and len(row) < 40 * 10
         assert best == pytest.approx(every[row, col], rel=1e-12) and mean == pytest.approx(every.mean(axis=1), rel=1e-12)
         assert spread == pytest.approx(90 * every.var(axis=1), rel=1e-8, abs=1e-18)
+
+
+def test_queries_are_not_gathered_on_the_driver(spark, small_blocks):
+    model = train_articles(spark.createDataFrame(ARTICLES, "class_id bigint, title string, text string"))
+    asked = spark.createDataFrame([(1, "osaka"), (2, "snow 札幌")], "request_id long, keywords string")  # made up
+    queries = asked.select("request_id", tokenize(F.col("keywords"), "segment").alias("tokens"))
+    found = score(model, query_vectors(queries, "request_id", "tokens", model), "request_id")
+    assert found.count() == 2 and "leftHint=(strategy=merge)" in found._jdf.queryExecution().optimizedPlan().toString()
