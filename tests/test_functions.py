@@ -8,6 +8,7 @@ from bayesline.functions import (
     segment_tokens,
     whitespace_tokens,
 )
+from bayesline.operators.features import bucket_array
 
 
 def test_bucket_goldens(spark):
@@ -67,3 +68,12 @@ def test_dictionary_segmenter_keeps_latin_and_digit_runs():
 
     assert longest_match("東京都庁 hello2026!", ["東京", "東京都"]) == ["東京都", "庁", "hello", "2026", "!"]
     assert longest_match("東京 ok", []) == ["東", "京", "ok"]
+
+
+def test_legacy_buckets_of_whole_arrays(spark):
+    texts = ["a", "", "日本語", "hello world", "x" * 300, "a", "é\u3000"]
+    df = spark.createDataFrame([(0, texts), (1, []), (2, None), (3, ["b", None])], "i int, tokens array<string>")
+    each = F.transform("tokens", lambda t: legacy_bucket(t, 1000))
+    rows = df.select(bucket_array("tokens", "legacy", 1000).alias("got"), each.alias("want"))
+    assert all(r.got == r.want for r in rows.collect())
+    assert "ArrowEvalPython" in rows.select("got")._jdf.queryExecution().executedPlan().toString()
