@@ -167,3 +167,24 @@ def test_queries_are_not_gathered_on_the_driver(spark, small_blocks):
     queries = asked.select("request_id", tokenize(F.col("keywords"), "segment").alias("tokens"))
     found = score(model, query_vectors(queries, "request_id", "tokens", model), "request_id")
     assert found.count() == 2 and "leftHint=(strategy=merge)" in found._jdf.queryExecution().optimizedPlan().toString()
+
+
+@pytest.mark.parametrize("k, idf_weighted", [(1, True), (5, False), (5, True)])
+def test_many_short_queries_against_shelves_of_blocks(spark, monkeypatch, k, idf_weighted):
+    """Tasks with several blocks and queries short enough for whole steps give what a whole model gives."""
+    monkeypatch.setattr(scoring, "_MANY_QUERIES", 40)
+    monkeypatch.setattr(scoring, "_BLOCK_CLASSES", 200)
+    rng = np.random.default_rng(3)
+    draw = lambda n: [f"w{i}" for i in np.minimum(rng.zipf(1.3, n), 150)]
+    texts = [" ".join(draw(int(n))) for n in rng.integers(1, 60, 700)]
+    model = train_articles(
+        spark.createDataFrame([(i, f"t{i}", t) for i, t in enumerate(texts + texts[:30])], "class_id bigint, title string, text string"),
+        tokenizer="whitespace", width=100,
+    )
+    df = spark.createDataFrame([(i, draw(int(n))) for i, n in enumerate(rng.integers(0, 40, 300))], "qid bigint, tokens array<string>")
+
+    def best(way):
+        rows = score(model, query_vectors(df, "qid", "tokens", model), "qid", k=k, strategy=way, idf_weighted=idf_weighted).collect()
+        return {(r.qid, r.rank): (r.class_id, *(x if x is None else round(x, 8) for x in (r.log_score, r.mean_score, r.sd_score))) for r in rows}
+
+    assert best("blocks") == best("broadcast")
