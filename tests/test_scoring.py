@@ -169,6 +169,13 @@ def test_queries_are_not_gathered_on_the_driver(spark, small_blocks):
     assert found.count() == 2 and "leftHint=(strategy=merge)" in found._jdf.queryExecution().optimizedPlan().toString()
 
 
+def test_large_models_reach_every_task_without_the_driver(spark, small_blocks, monkeypatch):
+    want = _run(spark, "broadcast", 2)
+    monkeypatch.setattr(scoring, "DEFAULT_BROADCAST_WEIGHTS", 8)
+    monkeypatch.setattr(scoring, "_packed_blocks", lambda model, n, pack=scoring._packed_blocks: pack(model, n) if n > 1 else pytest.fail("gathered whole"))
+    assert _run(spark, "broadcast", 2) == want
+
+
 @pytest.mark.parametrize("k, idf_weighted", [(1, True), (5, False), (5, True)])
 def test_many_short_queries_against_shelves_of_blocks(spark, monkeypatch, k, idf_weighted):
     """Tasks with several blocks and queries short enough for whole steps give what a whole model gives."""
