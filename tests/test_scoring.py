@@ -195,3 +195,9 @@ def test_many_short_queries_against_shelves_of_blocks(spark, monkeypatch, k, idf
         return {(r.qid, r.rank): (r.class_id, *(x if x is None else round(x, 8) for x in (r.log_score, r.mean_score, r.sd_score))) for r in rows}
 
     assert best("blocks") == best("broadcast")
+
+
+def test_sums_per_article_are_made_where_the_article_lies(spark):
+    model = train_articles(spark.createDataFrame(ARTICLES, "class_id bigint, title string, text string"))
+    assert "hashpartitioning(class_id#" in (plan := model.weights._jdf.queryExecution().executedPlan().toString())
+    assert not [line for line in plan.splitlines() if "Exchange hashpartitioning(class_id" in line and "bucket#" in line.split("[plan_id")[0]]
