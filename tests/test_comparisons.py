@@ -3,6 +3,7 @@
 from datetime import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from bayesline.plans import articles, dump, labelled
 
@@ -66,3 +67,20 @@ def test_held_out_accuracy_by_tokenizer(spark, tmp_path):
            labelled.holdout_by_width_and_tokenizer(spark, str(tmp_path), widths=(1000,), tokenizers=("whitespace", "segment")).collect()}
     assert got[1000, "segment"] == (7, 6)  # the relabelled document has a label that training lacks
     assert got[1000, "whitespace"][0] == 7
+
+
+def test_changed_answers_are_joined_without_the_driver(spark, asked):
+    rows = [("wiki-20240101-a.xml", 0, page(5, "Port", (1, "2024-01-01", "harbour ships")))]
+    save(spark, asked, "dump_pages", rows, "dump_file string, byte_offset long, page_xml string")
+    plan = dump.compare_refreshed_answers(spark, asked)._jdf.queryExecution().optimizedPlan().toString()
+    joins = [line for line in plan.splitlines() if "Join LeftOuter" in line]
+    assert len(joins) == 2 and all("strategy=merge" in line for line in joins)
+
+
+def test_explained_answers_are_searched_for_once(spark, sf001):
+    found = articles.explain_article_match(spark, sf001)
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "MapInArrow" not in plan and "CoGroups" not in plan
+    totals = {r.request_id: r.total for r in found.groupBy("request_id").agg(F.sum("contribution").alias("total")).collect()}
+    want = {r.request_id: r.log_score for r in articles.search_articles(spark, sf001).collect()}
+    assert totals == pytest.approx(want)
