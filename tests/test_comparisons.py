@@ -69,6 +69,19 @@ def test_held_out_accuracy_by_tokenizer(spark, tmp_path):
     assert got[1000, "whitespace"][0] == 7
 
 
+def test_one_model_at_a_time_is_compared(spark, monkeypatch):
+    saved = []
+    save_table = labelled.store.save_table
+    monkeypatch.setattr(labelled.store, "save_table", lambda df, path: saved.append(path) or save_table(df, path))
+
+    def results():
+        for i in range(3):
+            assert len(saved) == i  # the one before is worked out
+            yield spark.range(i, i + 1)
+
+    assert sorted(r.id for r in labelled._compared(results()).collect()) == [0, 1, 2]
+
+
 def test_changed_answers_are_joined_without_the_driver(spark, asked):
     rows = [("wiki-20240101-a.xml", 0, page(5, "Port", (1, "2024-01-01", "harbour ships")))]
     save(spark, asked, "dump_pages", rows, "dump_file string, byte_offset long, page_xml string")
